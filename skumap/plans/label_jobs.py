@@ -109,3 +109,26 @@ SELECT product_id, labelled_at, actual_price,
        CASE WHEN sd IS NULL OR sd = 0 THEN 0.0 ELSE (actual_price - m) / sd END AS price_z
 FROM corpus, s
 """
+
+
+# Token jobs restated in SQL: the same pattern over the lower-cased text, minus
+# the packaged stop list.
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in features.english_stop_words()) + "]"
+_TOKENS = f"""tok AS (
+  SELECT product_id, labelled_at, row_number() OVER () AS rid,
+         [t FOR t IN regexp_extract_all(lower(combined_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') IF NOT list_contains({_STOP_LIST_SQL}, t)] AS tokens
+  FROM corpus)"""
+
+PRODUCT_TOKENS_SQL = f"WITH {_CORPUS}, {_TOKENS} SELECT product_id, labelled_at, tokens FROM tok"
+
+_IDF = """idf AS (
+  SELECT term, count(*) AS doc_count, ln((1 + (SELECT count(*) FROM tok)) / (1 + count(*))) + 1 AS idf
+  FROM (SELECT DISTINCT rid, unnest(tokens) AS term FROM tok) GROUP BY term)"""
+
+TERM_IDF_SQL = f"WITH {_CORPUS}, {_TOKENS}, {_IDF} SELECT * FROM idf"
+
+TEXT_TFIDF_SQL = f"""WITH {_CORPUS}, {_TOKENS}, {_IDF},
+tf AS (SELECT rid, product_id, labelled_at, term, count(*) AS n
+       FROM (SELECT rid, product_id, labelled_at, unnest(tokens) AS term FROM tok) GROUP BY ALL),
+w AS (SELECT tf.*, n * idf.idf AS x FROM tf JOIN idf USING (term))
+SELECT product_id, labelled_at, term, x / sqrt(sum(x * x) OVER (PARTITION BY rid)) AS weight FROM w"""

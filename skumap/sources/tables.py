@@ -3,7 +3,7 @@
 A data folder holds one Parquet dataset per table (``<folder>/<name>.parquet``).
 Job outputs go to the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or the checkpoint directory set on the
-SparkContext); every run writes into a fresh sub-folder, so no job ever
+SparkContext, else the session's warehouse folder); every run writes into a fresh sub-folder, so no job ever
 deletes or overwrites what an earlier run left behind.
 """
 
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder, else the warehouse folder."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -36,7 +36,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # No checkpoint folder configured: fall back to the session's table
+        # warehouse, the other location a cluster configures for shared data.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_skumap_work"
     return root.rstrip("/")
 
 

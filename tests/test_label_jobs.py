@@ -9,7 +9,10 @@ from skumap.plans import label_jobs as lb
 from skumap.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dirs, duck
 
-NAMES = ["rule_precision", "label_conflicts", "label_path_profile", "head_class_weights", "price_standardized"]
+NAMES = [
+    "rule_precision", "label_conflicts", "label_path_profile", "head_class_weights", "price_standardized",
+    "product_tokens", "term_idf", "text_tfidf",
+]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
