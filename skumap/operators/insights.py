@@ -314,18 +314,57 @@ def price_density(df: DataFrame, k: int = 5, points: int = 100) -> DataFrame:
     )
 
 
+def segment_prices(df: DataFrame, keys=()) -> DataFrame:
+    """Rows per (category, segment, price), with how many carry a name.
+
+    Every figure of the report derives from this one pre-aggregate: a single
+    scan and shuffle of the export, after which the parts work on distinct
+    prices per segment rather than on rows.
+    """
+    return categorised(df).groupBy(*keys, L1, L2, PRICE).agg(
+        F.count(F.lit(1)).alias("__n"), F.count("product_name").alias("__named")
+    )
+
+
+def _weighted_price_stats(base: DataFrame, group: list[str]) -> DataFrame:
+    priced_n = F.when(F.col(PRICE).isNotNull(), F.col("__n"))
+    return base.groupBy(*group).agg(
+        (F.sum(F.col(PRICE) * F.col("__n")) / F.sum(priced_n)).alias("avg_price"),
+        F.percentile(PRICE, F.lit(0.5), F.col("__n")).alias("median_price"),
+        F.min(PRICE).alias("min_price"),
+        F.max(PRICE).alias("max_price"),
+        F.coalesce(F.sum(priced_n), F.lit(0)).cast("bigint").alias("price_count"),
+        F.sum("__n").alias("product_count"),
+        F.sum("__named").alias("named_count"),
+    )
+
+
 def report_facts(df: DataFrame, keys=()) -> DataFrame:
     """Every figure of the market report as one row (per ``keys``) of ordered arrays.
 
-    Each part is computed by its own operator on category-level aggregates,
-    tagged with its position, and all parts are gathered by one aggregation
-    over their union, so no part is joined to another.
+    All parts come from one (category, segment, price) pre-aggregate, are
+    tagged with their position, and are gathered by one aggregation over their
+    union, so no part is joined to another and the export is scanned once for
+    the parts plus once for the row total.
     """
-    matrix = opportunity_matrix(df, keys)
-    means = category_mean_price(df, keys)
-    top = largest_categories(df, 10, keys)
-    stats = _ranked(price_stats(df, keys), [F.asc(L1)], keys)
-    segs = top_segments(matrix, 15, keys)
+    base = segment_prices(df, keys)
+    categories = _weighted_price_stats(base, [*keys, L1])
+    segments = _weighted_price_stats(base, [*keys, L1, L2]).select(
+        *keys, L1, L2, "avg_price", F.col("named_count").alias("product_count")
+    )
+    top = _ranked(categories.select(*keys, L1, "product_count"), [F.desc("product_count"), F.asc(L1)], keys).where(F.col("rank") <= 10)
+    stats = _ranked(
+        categories.select(
+            *keys,
+            L1,
+            *[round_money(c).alias(n) for c, n in (("avg_price", "mean_price"), ("median_price", "median_price"), ("min_price", "min_price"), ("max_price", "max_price"))],
+            "price_count",
+        ),
+        [F.asc(L1)],
+        keys,
+    )
+    means = _ranked(categories.select(*keys, L1, "avg_price"), [F.desc_nulls_last("avg_price"), F.asc(L1)], keys)
+    segs = top_segments(segments, 15, keys)
     high = highest_priced(means, 5)
     low = lowest_priced(means, 5, keys)
 
