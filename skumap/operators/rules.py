@@ -294,6 +294,23 @@ def rules_from_table(rules: DataFrame) -> dict[tuple[str, str], RuleSet]:
 RULE_TABLE_FIELDS = ("product_name", "brand")
 
 
+def rule_inputs(df: DataFrame, price_col: str = "actual_price") -> tuple[DataFrame, dict[str, Column], Column]:
+    """Project the lower-cased text fields and the parsed price once.
+
+    Conditions inside a CASE expression are evaluated lazily, so Spark does not
+    share a common sub-expression between them; computing the inputs in a
+    projection first means each row lower-cases and parses once, however many
+    rules test it.
+    """
+    fields = [f for f in RULE_TABLE_FIELDS if f in df.columns]
+    work = df.withColumns({"__price": parse_price(price_col), **{f"__text_{f}": fold_case(f) for f in fields}})
+    return work, {f: F.col(f"__text_{f}") for f in fields}, F.col("__price")
+
+
+def drop_rule_inputs(df: DataFrame) -> DataFrame:
+    return df.drop("__price", *[f"__text_{f}" for f in RULE_TABLE_FIELDS])
+
+
 def tag_by_rule_table(
     df: DataFrame,
     rule_sets: dict[tuple[str, str], RuleSet],
@@ -305,8 +322,7 @@ def tag_by_rule_table(
     Columns: ``keys``, client_code, target, label, rule_id. ``clients``
     restricts the rule sets used.
     """
-    price = parse_price("actual_price")
-    texts = {name: fold_case(name) for name in RULE_TABLE_FIELDS}
+    work, texts, price = rule_inputs(df)
     entries = [
         F.struct(
             F.lit(client).alias("client_code"),
@@ -318,9 +334,9 @@ def tag_by_rule_table(
     ]
     if not entries:
         empty = F.array().cast("array<struct<client_code:string,target:string,match:struct<label:string,rule_id:bigint>>>")
-        tagged = df.select(*keys, F.explode(empty).alias("t"))
+        tagged = work.select(*keys, F.explode(empty).alias("t"))
     else:
-        tagged = df.select(*keys, F.explode(F.array(*entries)).alias("t"))
+        tagged = work.select(*keys, F.explode(F.array(*entries)).alias("t"))
     return tagged.select(
         *keys,
         F.col("t.client_code").alias("client_code"),

@@ -195,10 +195,8 @@ def tag_by_upload_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads = read_table(spark, data_dir, "uploads").where(accepted_file("file_name")).select("upload_id", "client_code")
     raw = read_table(spark, data_dir, "raw_listings").join(uploads, "upload_id")
-    tagged = tag_by_rules(raw)
     rule_sets = rules_from_table(read_table(spark, data_dir, "tag_rules"))
-    price = F.col("__price")
-    texts = {name: F.lower(name) for name in rules.RULE_TABLE_FIELDS}
+    tagged, texts, price = rules.rule_inputs(tag_by_rules(raw))
     entry_type = "array<struct<target:string,label:string>>"
 
     def entry(target: str, label) -> F.Column:
@@ -218,8 +216,7 @@ def tag_by_upload_client(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = entries.when(client == code, F.array(*items))
     entries = entries.otherwise(F.array().cast(entry_type))
     return (
-        tagged.withColumn("__price", rules.parse_price("actual_price"))
-        .select("upload_id", "line_no", "client_code", F.explode(entries).alias("e"))
+        tagged.select("upload_id", "line_no", "client_code", F.explode(entries).alias("e"))
         .select("upload_id", "line_no", "client_code", F.col("e.target").alias("target"), F.col("e.label").alias("label"))
     )
 
