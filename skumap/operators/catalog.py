@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skumap.functions.prices import parse_price
@@ -111,3 +111,37 @@ def catalog_table(state: CatalogState) -> DataFrame:
         F.col("latest.line_no").alias("line_no"),
     )
     return latest.join(summary, "product_id").select(*CATALOG_COLUMNS)
+
+
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Products whose parsed list price changed from one upload to the next.
+
+    Each product's price in an upload is that of its latest line there with a
+    parseable price (greatest ingested_at, then line_no). Uploads of a product are ordered by
+    that line's ingested_at, then upload_id, and a row is emitted wherever the
+    price differs from the product's previous upload with a price. Lines are
+    first reduced to one row per (product, upload) with a map-side partial
+    aggregation, so a product listed in a great many lines costs one row per
+    upload in the window, not one per line.
+    """
+    per_upload = (
+        listings.where(F.col("product_id").isNotNull())
+        .withColumn("__price", parse_price("actual_price"))
+        .where(F.col("__price").isNotNull())
+        .groupBy("product_id", "upload_id")
+        .agg(F.max(F.struct("ingested_at", "line_no", "__price")).alias("__latest"))
+        .select("product_id", "upload_id", F.col("__latest.ingested_at").alias("changed_at"), F.col("__latest.__price").alias("price"))
+    )
+    order = Window.partitionBy("product_id").orderBy("changed_at", "upload_id")
+    with_previous = per_upload.withColumns(
+        {"previous_upload_id": F.lag("upload_id").over(order), "previous_price": F.lag("price").over(order)}
+    )
+    return with_previous.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))).select(
+        "product_id",
+        "previous_upload_id",
+        "upload_id",
+        "previous_price",
+        "price",
+        (F.col("price") - F.col("previous_price")).alias("change"),
+        "changed_at",
+    )

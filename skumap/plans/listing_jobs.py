@@ -129,3 +129,19 @@ SELECT *, string_split(rule_based_clienta_category, ' > ')[1] AS clienta_level_1
        string_split(rule_based_clienta_category, ' > ')[3] AS clienta_level_3
 FROM t
 """
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose list price changed between consecutive uploads."""
+    return catalog.price_changes(read_table(spark, data_dir, "raw_listings"))
+
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH r AS (SELECT *, {parsed_price_sql('actual_price')} AS p FROM raw_listings WHERE product_id IS NOT NULL),
+u AS (SELECT product_id, upload_id, arg_max(p, (ingested_at, line_no)) AS price, max(ingested_at) AS changed_at
+      FROM r WHERE p IS NOT NULL GROUP BY product_id, upload_id),
+w AS (SELECT *, lag(upload_id) OVER (PARTITION BY product_id ORDER BY changed_at, upload_id) AS previous_upload_id,
+             lag(price) OVER (PARTITION BY product_id ORDER BY changed_at, upload_id) AS previous_price FROM u)
+SELECT product_id, previous_upload_id, upload_id, previous_price, price, price - previous_price AS change, changed_at
+FROM w WHERE previous_price IS NOT NULL AND price <> previous_price
+"""

@@ -8,7 +8,7 @@ from tests.conftest import assert_same_rows, data_dirs, duck
 
 NAMES = [
     "clean_listings", "quarantine_unpriced", "price_parse_audit", "dedupe_listings",
-    "validate_uploads", "upsert_listing_catalog", "tag_current_catalog",
+    "validate_uploads", "upsert_listing_catalog", "tag_current_catalog", "price_change_log",
 ]
 
 
@@ -47,3 +47,18 @@ def test_upsert_one_upload_at_a_time_and_remerge(spark, data_root):
     assert_same_rows(catalog.catalog_table(state), expected)
     again = catalog.upsert(state, raw.where(F.col("upload_id") == order[0]), fresh_dir(spark, "catalog-test"))
     assert_same_rows(catalog.catalog_table(again), expected)
+
+
+def test_price_change_log_small_case(spark):
+    from datetime import datetime
+
+    # Made-up listing lines: one product seen in three uploads, one price repeat.
+    t = [datetime(2026, 1, d) for d in (1, 2, 3, 4)]
+    rows = [
+        (1, 1, "PA", "₹1,000", t[0]), (1, 2, "PA", "1100", t[1]),
+        (2, 1, "PA", "1100", t[2]), (3, 1, "PA", "call for price", t[3]), (3, 2, "PA", "900", t[3]),
+        (2, 5, "PB", "50", t[0]), (None, 9, None, "70", t[0]),
+    ]
+    df = spark.createDataFrame(rows, "upload_id long, line_no int, product_id string, actual_price string, ingested_at timestamp")
+    got = [(r.product_id, r.previous_upload_id, r.upload_id, r.previous_price, r.price, r.change) for r in catalog.price_changes(df).collect()]
+    assert got == [("PA", 2, 3, 1100.0, 900.0, -200.0)]
