@@ -246,8 +246,10 @@ def price_band_gaps(df: DataFrame, thin_below: float = 0.1) -> DataFrame:
 
 
 def tagged_preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by product id, then run id."""
-    return df.orderBy("product_id", "run_id").limit(n)
+    """The first ``n`` rows by product id, then run id; rows tied on both are
+    ordered by their remaining columns so the cut is reproducible."""
+    rest = [c for c in ("product_name", PRICE, "predicted_clienta_category") if c in df.columns]
+    return df.orderBy("product_id", "run_id", *[F.asc_nulls_first(c) for c in rest]).limit(n)
 
 
 def price_quartiles(df: DataFrame, k: int = 5) -> DataFrame:

@@ -227,7 +227,8 @@ SELECT cats.cat_level_1, bands.band, coalesce(cnt.k, 0) AS band_rows, coalesce(c
        coalesce(cnt.k, 0) / cats.n < 0.1 AS thin
 FROM cats CROSS JOIN bands LEFT JOIN cnt ON cnt.cat_level_1 = cats.cat_level_1 AND cnt.band = bands.band"""
 
-TAGGED_PREVIEW_SQL = f"WITH {_E} SELECT * FROM e ORDER BY product_id, run_id LIMIT 5"
+TAGGED_PREVIEW_SQL = f"""WITH {_E} SELECT * FROM e
+ORDER BY product_id, run_id, product_name NULLS FIRST, actual_price NULLS FIRST, predicted_clienta_category NULLS FIRST LIMIT 5"""
 
 _MEANS = """SELECT {keys} cat_level_1, avg(actual_price) AS avg_price,
   CAST(row_number() OVER (PARTITION BY {pk} ORDER BY avg(actual_price) DESC NULLS LAST, cat_level_1) AS INTEGER) AS rank,
