@@ -145,3 +145,38 @@ def price_changes(listings: DataFrame) -> DataFrame:
         (F.col("price") - F.col("previous_price")).alias("change"),
         "changed_at",
     )
+
+
+def seller_shares(df: DataFrame, category_col: str, seller_col: str = "seller_id") -> DataFrame:
+    """Products and share of each seller within each category.
+
+    One row per (category, seller) with the seller's product count, the
+    category's product and seller counts, the seller's share of the category
+    and whether the seller holds the category's largest count (ties all
+    flagged). Null categories and null sellers form groups of their own.
+
+    Both steps are aggregations with map-side partial stages, so a seller
+    holding a large part of all products reaches the shuffle as one partial
+    row per task. Category totals are joined back as an aggregate rather than
+    through a window, so no task ever holds all sellers of a category; the
+    totals side has one row per category and Spark broadcasts it only when
+    its measured size is under the broadcast threshold.
+    """
+    pairs = df.groupBy(category_col, seller_col).agg(F.count(F.lit(1)).alias("products"))
+    totals = pairs.groupBy(category_col).agg(
+        F.sum("products").alias("category_products"),
+        F.count(F.lit(1)).alias("category_sellers"),
+        F.max("products").alias("top_products"),
+    )
+    joined = pairs.alias("p").join(
+        totals.alias("t"), F.col(f"p.{category_col}").eqNullSafe(F.col(f"t.{category_col}")), "inner"
+    )
+    return joined.select(
+        F.col(f"p.{category_col}").alias(category_col),
+        F.col(f"p.{seller_col}").alias(seller_col),
+        F.col("products"),
+        F.col("category_products"),
+        F.col("category_sellers"),
+        (F.col("products") / F.col("category_products")).alias("share"),
+        (F.col("products") == F.col("top_products")).alias("is_top_seller"),
+    )

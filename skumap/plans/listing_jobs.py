@@ -145,3 +145,24 @@ w AS (SELECT *, lag(upload_id) OVER (PARTITION BY product_id ORDER BY changed_at
 SELECT product_id, previous_upload_id, upload_id, previous_price, price, price - previous_price AS change, changed_at
 FROM w WHERE previous_price IS NOT NULL AND price <> previous_price
 """
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each rule-tagged level-1 category of the merged catalog
+    each seller holds, to flag categories one seller dominates."""
+    merged = upsert_listing_catalog(spark, data_dir)
+    tagged = tag_by_rules(merged, price_col="actual_price_text").select("seller_id", "clienta_level_1")
+    return catalog.seller_shares(tagged, "clienta_level_1")
+
+
+SELLER_CONCENTRATION_SQL = f"""
+WITH cat AS ({UPSERT_LISTING_CATALOG_SQL}),
+t AS (SELECT seller_id, string_split(rule_based_clienta_category, ' > ')[1] AS clienta_level_1
+      FROM (SELECT seller_id, {RULE_LABELS_SQL} FROM (SELECT *, actual_price AS p FROM cat))),
+pairs AS (SELECT clienta_level_1, seller_id, count(*) AS products FROM t GROUP BY ALL),
+totals AS (SELECT clienta_level_1, sum(products) AS category_products, count(*) AS category_sellers,
+                  max(products) AS top_products FROM pairs GROUP BY ALL)
+SELECT p.clienta_level_1, p.seller_id, p.products, t.category_products, t.category_sellers,
+       p.products / t.category_products AS share, p.products = t.top_products AS is_top_seller
+FROM pairs p JOIN totals t ON p.clienta_level_1 IS NOT DISTINCT FROM t.clienta_level_1
+"""

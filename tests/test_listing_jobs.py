@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows, data_dirs, duck
 NAMES = [
     "clean_listings", "quarantine_unpriced", "price_parse_audit", "dedupe_listings",
     "validate_uploads", "upsert_listing_catalog", "tag_current_catalog", "price_change_log",
+    "seller_concentration",
 ]
 
 
@@ -62,3 +63,19 @@ def test_price_change_log_small_case(spark):
     df = spark.createDataFrame(rows, "upload_id long, line_no int, product_id string, actual_price string, ingested_at timestamp")
     got = [(r.product_id, r.previous_upload_id, r.upload_id, r.previous_price, r.price, r.change) for r in catalog.price_changes(df).collect()]
     assert got == [("PA", 2, 3, 1100.0, 900.0, -200.0)]
+
+
+def test_seller_shares_small_case(spark):
+    rows = [("A", 1), ("A", 1), ("A", 2), ("A", None), ("B", 3), (None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "cat string, seller_id bigint")
+    got = sorted(
+        (tuple(r) for r in catalog.seller_shares(df, "cat").collect()),
+        key=lambda r: (str(r[0]), str(r[1])),
+    )
+    assert got == [
+        ("A", 1, 2, 4, 3, 0.5, True),
+        ("A", 2, 1, 4, 3, 0.25, False),
+        ("A", None, 1, 4, 3, 0.25, False),
+        ("B", 3, 1, 1, 1, 1.0, True),
+        (None, 1, 2, 2, 1, 1.0, True),
+    ]
