@@ -8,8 +8,10 @@ The differences of two similar sets leave some part untouched, so that both
 stand in its list. The boundary is where subsets begin to cost more than parts.
 
 Lists are scanned against one of their members each, so a group of thousands of
-near copies costs thousands of comparisons, not millions. Only lists that still
-hold texts of different groups afterwards are compared further.
+near copies costs thousands of comparisons, not millions. Only in lists that still
+hold sets of different groups afterwards is every set held against those of other
+groups, by bit sketches first: each shingle flips one bit, so two sketches differ
+in no more bits than their sets in shingles, and no similar pair is ruled out.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from skumap.llm.components import connected_components
 from skumap.llm.words import SPACES, Words, find_words, mix, runs, slices
 from skumap.sources.tables import fresh_dir, write_table
 
+SKETCH = 16  # 64-bit words of a sketch
 MISS = 1e-9  # bound on the chance that two similar large sets share no part
 
 
@@ -136,11 +139,18 @@ def _listed(text: str, size: int, similarity: int) -> Column:
     return listed(text)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit a shingle, flipped."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _shingles(text: str, size: int) -> Column:
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<shingles:array<bigint>,sketch:array<bigint>>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_long_lists([]), *[_long_lists(list(_shingle_sets(find_words(part, SPACES), size))) for part in slices(texts)]])
+            sets = [s for part in slices(texts) for s in _shingle_sets(find_words(part, SPACES), size)]
+            yield pa.StructArray.from_arrays([_long_lists(sets), _long_lists([_sketch(s) for s in sets])], ["shingles", "sketch"])
 
     return shingles(text)
 
@@ -180,8 +190,10 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", w
 
     # One text of every set that has a list in common with another set.
     chosen = members.select("name").distinct().join(filled, "name").groupBy("name").agg(F.min("print").alias("print"))
-    sets = texts.join(chosen.select("print"), "print", "left_semi").dropDuplicates(["print"]).select("print", _shingles("text", words).alias("shingles"))
-    sets = stored(chosen.join(sets, "print").select("name", "shingles"), "shingle-sets")
+    sets = texts.join(chosen.select("print"), "print", "left_semi").dropDuplicates(["print"]).select("print", _shingles("text", words).alias("set"))
+    sets = stored(chosen.join(sets, "print").select("name", "set.*"), "shingle-sets")
+    sketches = sets.select("name", F.size("shingles").alias("n"), *[F.col("sketch")[i].alias(f"bits{i}") for i in range(SKETCH)])
+    sets = sets.select("name", "shingles")
 
     def pairs(a: str, b: str, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
@@ -197,8 +209,12 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", w
         if step == "last":
             new = pairs("name", "last", placed)
         else:
-            left, right = placed.select("list", "name", "root"), placed.select("list", F.col("name").alias("other"), F.col("root").alias("other_root"))
-            new = pairs("name", "other", left.join(right, "list").where("root < other_root"))
+            left = placed.select("list", "name", "root").join(sketches, "name").alias("l")
+            right = placed.select("list", "name", "root").join(sketches, "name").alias("r")
+            differing = sum(F.bit_count(F.col(f"l.bits{i}").bitwiseXOR(F.col(f"r.bits{i}"))) for i in range(SKETCH))
+            near = (100 + similarity) * differing <= (100 - similarity) * (F.col("l.n") + F.col("r.n"))
+            both = left.join(right, (F.col("l.list") == F.col("r.list")) & (F.col("l.root") < F.col("r.root")) & near)
+            new = pairs("name", "other", both.select("l.name", F.col("r.name").alias("other")))
         new = stored(new.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
         tested = tested.union(new)
         links = links.union(stored(_similar(new, sets, similarity), "similar-pairs"))
