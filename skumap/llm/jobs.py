@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumap.llm import byte_bpe, decontamination, exact_copies, line_frequency, shingle_join, toxicity
-from skumap.sources.tables import read_table
+from skumap.llm import byte_bpe, decontamination, exact_copies, line_frequency, line_quality, passages, secret_scan, shingle_join, toxicity, warc
+from skumap.sources.tables import fresh_dir, read_table
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -76,3 +77,37 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document under links between texts that share nine in ten three-word shingles."""
     return shingle_join.similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and return what reading them back finds."""
+    pages = read_table(spark, data_dir, "pages")
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(pages, path)
+    page_id = lambda column: F.regexp_extract(column, "^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    records = warc.read_archives(spark, path, payloads=False).where("gap IS NULL")
+    return records.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, and where all of them stand."""
+    found = secret_scan.find_secrets("text", secret_scan.word_ranks(tokenizer_ranks()))
+    found = read_table(spark, data_dir, "documents").select("doc_id", found.alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    known = F.filter("found", lambda s: s["kind"] != "guess")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(known), 256).alias("base_sha256"), joined("found").alias("spans"), count("guess"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; ``held_out`` marks those no label was learnt from."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_remainder("doc_id", 5) != 0)
+    model = line_quality.fit(toxicity.labelled_sample(docs, labels, "quality", rows=line_quality.TRAINING_ROWS))
+    scored = docs.select("doc_id", line_quality.quality("text", model).alias("score"))
+    return scored.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def common_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages of fifty words or more with others, and where those stand."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
