@@ -74,12 +74,14 @@ def _windows(text: str, least: int) -> Column:
 
 
 def _sequence(text: str) -> Column:
-    @F.arrow_udf("array<bigint>")
+    """Half the bits of every shingle: enough to compare two texts with each other."""
+
+    @F.arrow_udf("array<int>")
     def sequence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = list(_positions(texts))
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.uint32).view(np.int32)))
 
     return sequence(text)
 
@@ -149,7 +151,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     entries = windows.select("print", F.inline("windows"))
     shared = stored(entries.groupBy("list").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high").select("list"), "shared-windows")
     members = stored(entries.join(shared, "list").distinct(), "window-members")
-    involved = members.select("print").distinct()
+    involved = members.groupBy("print").agg(F.min("order").alias("a"), F.max("order").alias("b")).where("a < b").select("print")
     sequences = texts.join(involved, "print", "left_semi").dropDuplicates(["print"]).select("print", _sequence("text").alias("sequence"))
     sequences = stored(sequences, "passage-sequences")
 
