@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # or SentencePiece's own word mark.
 _FIRST_LETTER = 0x100
 _TO_LETTERS = {b: _FIRST_LETTER + b for b in range(256)}
-_REMEMBERED = 200_000  # pre-tokens whose ids a worker keeps at hand
+_REMEMBERED = 600_000  # pre-tokens whose ids a worker keeps at hand
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -77,21 +77,19 @@ class _Encoder:
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
-        new = list(set(parts) - self.known.keys())
+        new = [part for part in set(parts) if part not in self.known]
         if len(self.known) + len(new) > _REMEMBERED:
             self.known = {}
             new = list(set(parts))
         if new:
             as_letters = [_letters(p.encode()) for p in new]
-            self.known.update(zip(new, map(tuple, self.pieces.encode(as_letters, num_threads=1))))
-        ids: list[int] = []
-        for part in map(self.known.__getitem__, parts):
-            ids += part
-        return np.array(ids, np.int32)
+            ids = self.pieces.encode(as_letters, num_threads=1)
+            self.known.update(zip(new, [struct.pack(f"={len(i)}i", *i) for i in ids]))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
 
 
 def encode(text: Column | str, tokens: list[bytes]) -> Column:
@@ -115,6 +113,6 @@ def decode(ids: Column | str, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in batches:
-            yield pa.array([b"".join([tokens[i] for i in a.values.to_numpy()]) if a.is_valid else b"" for a in arrays], pa.binary())
+            yield pa.array([b"".join(map(tokens.__getitem__, a.values.to_numpy().tolist())) if a.is_valid else b"" for a in arrays], pa.binary())
 
     return texts(ids)
