@@ -71,15 +71,32 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-class _Encoder:
-    """Encodes whole texts; remembers the ids of recent pre-tokens."""
+class _Encoded(dict):
+    """Ids of pre-tokens as 32-bit numbers, encoded when first asked for."""
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.pieces.encode(_letters(part.encode()))
+        self[part] = packed = struct.pack(f"={len(ids)}i", *ids)
+        return packed
+
+
+class _Encoder:
+    """Encodes whole texts; keeps the ids of recent pre-tokens at hand."""
+
+    def __init__(self, model: bytes):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.known = _Encoded(model)
 
     def encode(self, text: str) -> np.ndarray:
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32)
+
+
+def encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
         new = [part for part in set(parts) if part not in self.known]
         if len(self.known) + len(new) > _REMEMBERED:
