@@ -35,7 +35,7 @@ def path_level(parts, index: int) -> Column:
 
 def path_depth(col) -> Column:
     """Number of levels of a path; 0 for a null path."""
-    return F.coalesce(F.size(split_label_path(col)), F.lit(0))
+    return F.when(as_column(col).isNull(), 0).otherwise(F.size(split_label_path(col)))
 
 
 def join_path(*levels) -> Column:

@@ -75,15 +75,14 @@ def price_parse_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_listings(df: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """Drop lines delivered twice.
+def dedupe_listings(df: DataFrame) -> DataFrame:
+    """Drop lines delivered twice, which are identical in every column.
 
-    A re-delivered line is identical in every column and shares its
-    (upload_id, line_no), so de-duplicating on that key keeps every distinct
-    row once. The aggregation runs partially on the map side, so even a line
-    delivered a great many times is collapsed before the shuffle.
+    Rows that differ in any column stay. The aggregation runs partially on the
+    map side, so even a line delivered a great many times is collapsed before
+    the shuffle.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def accepted_file(file_name) -> F.Column:

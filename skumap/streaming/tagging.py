@@ -21,14 +21,15 @@ from skumap.plans.model_jobs import SCORE_COLUMNS
 from skumap.sources.schemas import RAW_LISTINGS_SCHEMA
 
 
-def listing_lines(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of listing lines from Parquet files arriving in ``source_dir``."""
-    return (
-        spark.readStream.schema(RAW_LISTINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
+def listing_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of listing lines from Parquet files arriving in ``source_dir``.
+
+    A batch takes all files that wait, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(RAW_LISTINGS_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:

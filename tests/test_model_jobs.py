@@ -105,6 +105,17 @@ def test_skipped_level_three_and_single_class(spark):
     assert all(r.predicted_clientb_department == "Electronics" for r in out)
 
 
+def test_level_three_trains_without_level_two(spark):
+    # Made-up labelled rows: every level-2 class has a single row, so that level isn't trained.
+    rows = [(f"P{i}", f"thing {i}", "it works", "100", f"A > B{i} > {'C' if i % 2 else 'D'}", "X", "Value") for i in range(6)]
+    labelled = spark.createDataFrame(
+        rows, "product_id string, product_name string, about_product string, actual_price string, client_a_category string, client_b_department string, client_b_price_tier string"
+    )
+    heads = models.train_heads(labels.training_corpus(labelled), SMALL)
+    assert not heads["clienta_level_2"].trained and heads["clienta_level_3"].trained
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == 0
+
+
 def test_missing_head_is_an_error(spark):
     with pytest.raises(Exception):
         models.load_heads(spark, fresh_dir(spark, "heads-absent"))
