@@ -245,6 +245,24 @@ def price_band_gaps(df: DataFrame, thin_below: float = 0.1) -> DataFrame:
     )
 
 
+def category_price_ladder(df: DataFrame, tier: str = "predicted_clientb_price_tier") -> DataFrame:
+    """Share of each category's products in each tier, beside the tier of its mean price.
+
+    All three tiers are listed, empty ones too, and any other value that occurs.
+    Windows run over one row per category and tier.
+    """
+    counts = categorised(df).groupBy(L1, F.col(tier).alias("tier")).agg(
+        F.count(F.lit(1)).alias("product_count"), F.sum(PRICE).alias("__sum"), F.count(PRICE).alias("__priced")
+    )
+    listed = F.explode(F.array(*[F.lit(b) for b in PRICE_BANDS]))
+    empty = counts.select(L1).distinct().select(L1, listed, F.lit(0), F.lit(None).cast("double"), F.lit(0))
+    ladder = counts.union(empty).groupBy(L1, "tier").agg(*[F.sum(c).alias(c) for c in ("product_count", "__sum", "__priced")])
+    whole = Window.partitionBy(L1)
+    mean = F.try_divide(F.sum("__sum").over(whole), F.sum("__priced").over(whole))
+    share = F.col("product_count") / F.sum("product_count").over(whole)
+    return ladder.select(L1, "tier", "product_count", share.alias("share"), price_band(mean).alias("mean_price_tier"))
+
+
 def tagged_preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by product id, then run id; rows tied on both are
     ordered by their remaining columns so the cut is reproducible."""

@@ -81,6 +81,11 @@ def price_band_gaps(spark, data_dir):
     return ins.price_band_gaps(export(spark, data_dir))
 
 
+def category_price_ladder(spark, data_dir):
+    """Share of products per category and tier, beside the tier of the mean price."""
+    return ins.category_price_ladder(ins.export_levels(read_table(spark, data_dir, "tagged_exports")))
+
+
 def tagged_preview(spark, data_dir):
     """First five export rows by product id and run id."""
     return ins.tagged_preview(export(spark, data_dir))

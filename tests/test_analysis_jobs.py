@@ -51,3 +51,16 @@ def test_approx_quartiles_within_rank_error(spark, data_root, scale):
             ranks = [i + 1 for i, x in enumerate(r.v) if x == q]
             assert ranks, (r.cat_level_1, q)
             assert min(abs(k - p * n) for k in ranks) <= slack
+
+
+def test_price_ladder(spark):
+    from skumap.operators import insights
+
+    # Made-up exports: (path, price, tier).
+    rows = [("A > x", "1000", "Value"), ("A > y", "5000", "Value"), ("A", "n/a", "Luxury"), ("A", "3000", "Premium"), ("B > z", None, "Value"), (None, "1", "Value")]
+    exports = spark.createDataFrame(rows, "predicted_clienta_category string, actual_price string, predicted_clientb_price_tier string")
+    got = {tuple(r) for r in insights.category_price_ladder(insights.export_levels(exports)).collect()}
+    assert got == {
+        ("A", "Value", 2, 0.5, "Mid-Range"), ("A", "Mid-Range", 0, 0.0, "Mid-Range"), ("A", "Premium", 1, 0.25, "Mid-Range"), ("A", "Luxury", 1, 0.25, "Mid-Range"),
+        ("B", "Value", 1, 1.0, None), ("B", "Mid-Range", 0, 0.0, None), ("B", "Premium", 0, 0.0, None),
+    }
