@@ -3,9 +3,10 @@
 Every position of a text stands for the five words from there on. Under one
 random order of these shingles, all stretches of a text whose smallest shingle
 is the same form one compact window: the nodes of the Cartesian tree of the
-positions. A text has about two windows per ``least`` words and order, instead
-of millions of stretches. Texts whose windows share their smallest shingle under enough
-orders, in stretches that overlap, are compared shingle by shingle.
+positions. Joining the windows of two orders by the stretches they have in common
+gives signatures: the smallest shingles of some fifty words under both orders. A text
+has a few of them per fifty words, instead of one for each of its stretches. Texts
+with a signature in common are compared around it, shingle by shingle.
 """
 
 from __future__ import annotations
@@ -24,53 +25,83 @@ from skumap.sources.tables import fresh_dir, write_table
 SHINGLE = 5
 LEAST_WORDS = 50
 SIMILARITY = 80
-ORDERS = 4  # random orders
-ENOUGH = 2  # orders under which a stretch has to agree
-_WINDOW = "order:int,list:bigint,left:int,at:int,right:int"
-
-
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(left, at, right) of all windows of ``least`` positions or more; ``at`` holds the smallest value."""
-    found, rest = [], [(0, len(values))]
-    while rest:
-        left, end = rest.pop()
-        if end - left >= least:
-            at = left + int(values[left:end].argmin())
-            found.append((left, at, end - 1))
-            rest += [(left, at), (at + 1, end)]
-    return found
+ORDERS = ((1, 2), (3, 4))  # random orders; a stretch has to agree under both of a pair
+_SCATTER = 0x9E3779B97F4A7C15  # odd, so multiplying by its inverse undoes it modulo any power of two
+_GATHER = pow(_SCATTER, -1, 1 << 64)
+
 
+def compact_windows(values: np.ndarray, left: np.ndarray, end: np.ndarray, least: int) -> np.ndarray:
+    """Rows (left, at, end) of all windows of ``least`` positions or more, by ``at``, the place of the smallest value.
 
-def _positions(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Shingle at every position of each text."""
+    ``left`` and ``end`` bound the texts in ``values``. The Cartesian trees of all
+    texts grow together, a level at a time.
+    """
+    bits = np.uint64(len(values).bit_length())
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    # Equal values are told apart by scattered places, or a repetitive text would grow a tree as deep as its repeats.
+    scattered = np.arange(len(values) + 1, dtype=np.uint64) * np.uint64(_SCATTER) & low
+    placed = np.append(values >> bits << bits, np.uint64(0)) | scattered
+    found = [np.zeros((0, 3), np.int64)]
+    while True:
+        wide = end - left >= least
+        left, end = left[wide], end[wide]
+        if not len(left):
+            windows = np.concatenate(found)
+            return windows[np.argsort(windows[:, 1])]
+        smallest = np.minimum.reduceat(placed, np.column_stack([left, end]).ravel())[::2]
+        at = (smallest * np.uint64(_GATHER) & low).astype(np.int64)
+        found.append(np.column_stack([left, at, end]))
+        # In order of place, as reduceat needs them.
+        left, end = np.column_stack([left, at + 1]).ravel(), np.column_stack([at, end]).ravel()
+
+
+def _positions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shingles of slices of the texts, with the first and end position of each text."""
     for part in slices(texts):
         words = find_words(part, SPACES)
-        shingles = runs(words.hashes, SHINGLE)
-        for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-            yield shingles[a : max(a, b - SHINGLE + 1)]
-
-
-def _windows(text: str, least: int) -> Column:
-    @F.arrow_udf(f"array<struct<{_WINDOW}>>")
-    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first, end = words.first[:-1], words.first[1:]
+        yield runs(words.hashes, SHINGLE), first, np.maximum(first, end - SHINGLE + 1)
+
+
+def signatures(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, signature, first place in the text) of all stretches of ``least`` positions, without repeats."""
+    names, places = [], []
+    for pair in ORDERS:
+        starts, smallest = [], []
+        for order in pair:
+            windows = compact_windows(mix(shingles ^ mix(np.array([order], np.uint64))), first, end, least)
+            starts.append(np.maximum(windows[:, 0], windows[:, 1] - least + 1))  # first stretch with this smallest shingle
+            smallest.append(windows[:, 1])
+        both = np.union1d(*starts)
+        one, two = (at[np.searchsorted(start, both, side="right") - 1] for start, at in zip(starts, smallest))
+        names.append(mix(shingles[one] + mix(shingles[two] + np.uint64(pair[0]))))
+        places.append(np.minimum(one, two))
+    name, place = np.concatenate(names), np.concatenate(places)
+    text = np.searchsorted(first, place, side="right") - 1
+    order = np.lexsort((place, name, text))
+    text, name, place = text[order], name[order], place[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (name[1:] != name[:-1]))[: len(text)]
+    return text[new], name[new], place[new] - first[text[new]]
+
+
+def _signatures(text: str, least: int) -> Column:
+    """Number of positions of a text, and its signatures."""
+
+    @F.arrow_udf("struct<positions:int,signatures:array<struct<list:bigint,at:int>>>")
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, rows = [0], [np.zeros((0, 5), np.int64)]
-            for shingles in _positions(texts):
-                count = 0
-                for order in range(ORDERS):
-                    values = mix(shingles ^ mix(np.array([order + 1], np.uint64)))
-                    if found := compact_windows(values, least):
-                        spans = np.array(found, np.int64)
-                        lists = mix(values[spans[:, 1]] + np.uint64(order)).view(np.int64)
-                        rows.append(np.column_stack([np.full(len(spans), order), lists, spans]))
-                        count += len(spans)
-                sizes.append(count)
-            table = np.concatenate(rows)
-            fields = [pa.array(table[:, i].astype(np.int64 if i == 1 else np.int32)) for i in range(5)]
-            windows = pa.StructArray.from_arrays(fields, ["order", "list", "left", "at", "right"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), windows)
-
-    return windows(text)
+            positions, sizes, names, places = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for shingles, first, end in _positions(texts):
+                text, name, place = signatures(shingles, first, end, least)
+                positions.append(end - first)
+                sizes.append(np.bincount(text, minlength=len(first)))
+                names.append(name)
+                places.append(place)
+            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(names).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32))], ["list", "at"])
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), rows)
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(positions).astype(np.int32)), lists], ["positions", "signatures"])
+
+    return listed(text)
 
 
 def _sequence(text: str) -> Column:
@@ -79,39 +110,53 @@ def _sequence(text: str) -> Column:
     @F.arrow_udf("array<int>")
     def sequence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = list(_positions(texts))
+            found = [shingles[a:b] for shingles, first, end in _positions(texts) for a, b in zip(first.tolist(), end.tolist())]
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.uint32).view(np.int32)))
 
     return sequence(text)
 
 
+def _dense(held: np.ndarray, at: int, least: int, needed: int) -> tuple[int, int] | None:
+    """The stretch around ``at`` whose every ``least`` positions have about ``needed`` held ones."""
+    sums = np.append(0, np.cumsum(held))
+    good = np.flatnonzero(sums[least:] - sums[:-least] >= needed)
+    for run in np.split(good, np.flatnonzero(np.diff(good) > least) + 1) if len(good) else []:
+        if run[0] <= at < run[-1] + least:
+            inside = np.flatnonzero(held[run[0] : run[-1] + least]) + run[0]
+            return int(inside[0]), int(inside[-1]) + 1
+    return None
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, least: int, similarity: int) -> list[tuple[int, int, int, int]]:
     """Similar stretches of two shingle sequences, as (start, end) in both, ends exclusive.
 
-    ``matches`` has a row (order, left, at, right, other left, other at, other
-    right) for every pair of windows with the same smallest shingle.
+    ``matches`` has a row (place, other place) for every signature they share.
+    Stretches grow with the surroundings looked at, for as long as they stay similar.
     """
     found: list[tuple[int, int, int, int]] = []
     needed = -(-2 * least * similarity // (100 + similarity))  # common shingles of two stretches of the least length
-    for order, left, at, right, other_left, other_at, other_right in matches[np.argsort(matches[:, 1] - matches[:, 3], kind="stable")].tolist():
-        if any(a <= at < b and c <= other_at < d for a, b, c, d in found):
+    for at, other_at in sorted(matches.tolist()):
+        if found and at < found[-1][1]:
             continue
-        widest = np.minimum(matches[:, 3], right) - np.maximum(matches[:, 1], left) + 1
-        agree = (widest >= least) & (np.abs(matches[:, 2] - at - matches[:, 5] + other_at) <= least)
-        if len(set(matches[agree, 0].tolist())) < ENOUGH:
-            continue
-        held = np.isin(own[left : right + 1], other[other_left : other_right + 1])
-        sums = np.append(0, np.cumsum(held))
-        good = np.flatnonzero(sums[least:] - sums[:-least] >= needed)
-        for run in np.split(good, np.flatnonzero(np.diff(good) > least) + 1) if len(good) else []:
-            inside = np.flatnonzero(held[run[0] : run[-1] + least]) + run[0] + left
-            start, end = int(inside[0]), int(inside[-1]) + 1
-            places = np.flatnonzero(np.isin(other[other_left : other_right + 1], own[start:end])) + other_left
-            a, b = np.unique(own[start:end]), np.unique(other[places[0] : places[-1] + 1])
+        reach, best = 2 * least, None
+        while True:
+            left, other_left = max(0, at - reach), max(0, other_at - reach)
+            near, other_near = own[left : at + reach], other[other_left : other_at + reach]
+            span = _dense(np.isin(near, other_near), at - left, least, needed)
+            other_span = span and _dense(np.isin(other_near, near[slice(*span)]), other_at - other_left, least, needed)
+            if not other_span:
+                break
+            a, b = np.unique(near[slice(*span)]), np.unique(other_near[slice(*other_span)])
             common = len(np.intersect1d(a, b, assume_unique=True))
-            if 100 * common >= similarity * (len(a) + len(b) - common):
-                found.append((start, end, int(places[0]), int(places[-1]) + 1))
+            if 100 * common < similarity * (len(a) + len(b) - common):
+                break
+            best = span[0] + left, span[1] + left, other_span[0] + other_left, other_span[1] + other_left
+            if not (left and span[0] < least or at + reach < len(own) and span[1] > len(near) - least):
+                break
+            reach *= 4
+        if best:
+            found.append(best)
     return found
 
 
@@ -120,7 +165,7 @@ def _stretches(least: int, similarity: int) -> Column:
     def stretches(own: pa.Array, other: pa.Array, matches: pa.Array) -> pa.Array:
         rows = []
         for a, b, m in zip(own, other, matches):
-            table = np.column_stack([m.values.field(i).to_numpy() for i in range(7)]).astype(np.int64)
+            table = np.column_stack([m.values.field(i).to_numpy() for i in range(2)])
             found = common_stretches(a.values.to_numpy(), b.values.to_numpy(), table, least, similarity)
             rows.append([dict(zip(("start", "end", "other_start", "other_end"), f)) for f in found])
         return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "end", "other_start", "other_end")])))
@@ -135,8 +180,10 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     to) and ``passages`` (first word and end, exclusive). Texts without such a
     passage aren't returned, nor are null texts and shorter ones. Equal texts share all
     they have. A common passage is one whose five-word shingles are similar by
-    ``similarity`` hundredths. Texts that share a window are compared with one of them;
-    those it doesn't match are compared among each other, until a turn finds nothing.
+    ``similarity`` hundredths. Texts that share a signature are compared with two of them;
+    those these don't match are compared among each other, until a turn finds nothing.
+    Passages repeated word for word are always compared; the less similar and the
+    shorter a near repeat is, the likelier it has too few signatures in common.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
 
@@ -144,38 +191,35 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         return write_table(df, fresh_dir(spark, name))
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("print", F.xxhash64("text"))
-    windows = stored(texts.select("key", "print", _windows("text", least).alias("windows")).where(F.size("windows") > 0), "passage-windows")
-    owners = windows.groupBy("print").agg(F.min("key").alias("first_key"), F.count("*").alias("copies"), F.max(F.expr("aggregate(windows, 0, (m, w) -> greatest(m, w.right))")).alias("last"))
-    owners = stored(owners, "passage-texts")
-
-    entries = windows.select("print", F.inline("windows"))
-    shared = stored(entries.groupBy("list").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high").select("list"), "shared-windows")
-    members = stored(entries.join(shared, "list").distinct(), "window-members")
-    involved = members.groupBy("print").agg(F.min("order").alias("a"), F.max("order").alias("b")).where("a < b").select("print")
-    sequences = texts.join(involved, "print", "left_semi").dropDuplicates(["print"]).select("print", _sequence("text").alias("sequence"))
+    listed = stored(texts.select("key", "print", _signatures("text", least).alias("s")).select("key", "print", "s.*").where(F.size("signatures") > 0), "passage-signatures")
+    owners = stored(listed.groupBy("print").agg(F.min("key").alias("first_key"), F.count("*").alias("copies"), F.max("positions").alias("last")), "passage-texts")
+
+    entries = listed.select("print", F.inline("signatures"))
+    shared = stored(entries.groupBy("list").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high").select("list"), "shared-signatures")
+    members = stored(entries.join(shared, "list").distinct(), "signature-members")
+    sequences = texts.join(members.select("print").distinct(), "print", "left_semi").dropDuplicates(["print"]).select("print", _sequence("text").alias("sequence"))
     sequences = stored(sequences, "passage-sequences")
 
     links, rest = None, members
     while True:
-        pivots = rest.groupBy("list").agg(F.min("print").alias("pivot"), F.max("print").alias("high")).where("pivot < high").select("list", "pivot")
-        pivots = stored(pivots, "window-pivots")
-        theirs = rest.withColumnRenamed("print", "pivot").join(pivots, ["list", "pivot"]).groupBy("list", "pivot").agg(F.min(F.struct("at", "left", "right")).alias("p"))
-        theirs = stored(theirs, "window-pivots")
-        match = F.struct("order", "left", "at", "right", F.col("p.left").alias("other_left"), F.col("p.at").alias("other_at"), F.col("p.right").alias("other_right"))
-        matched = rest.join(theirs, "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_list(match).alias("matches"))
-        matched = matched.where(F.size(F.array_distinct("matches.order")) >= ENOUGH)
+        ends = rest.groupBy("list").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
+        pivots = stored(ends.select("list", F.explode(F.array("low", "high")).alias("pivot")), "signature-pivots")
+        theirs = rest.select(F.col("print").alias("pivot"), "list", F.col("at").alias("other_at")).join(pivots, ["list", "pivot"])
+        matched = rest.join(stored(theirs, "signature-pivots"), "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_list(F.struct("at", "other_at")).alias("matches"))
+        matched = matched.where(F.size("matches") >= len(ORDERS))  # a passage repeated word for word has one for each pair of orders
         both = matched.join(sequences.toDF("print", "own"), "print").join(sequences.toDF("pivot", "other"), "pivot")
         found = stored(both.select("print", "pivot", _stretches(least, similarity).alias("found")).where(F.size("found") > 0), "common-passages")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        # Windows are done with once a found passage covers their smallest shingle.
+        # Signatures are done with once a found passage covers their place.
         spans = found.select("print", F.inline("found")).select("print", "start", "end")
         spans = spans.union(found.select(F.col("pivot").alias("print"), F.inline("found")).select("print", "other_start", "other_end")).distinct()
-        done = rest.join(spans, "print").where("at >= start AND at < end").select("print", "list", "at")
-        rest = stored(rest.join(pivots, "list", "left").where(F.coalesce(F.col("print") != F.col("pivot"), F.lit(False))).drop("pivot").join(done, ["print", "list", "at"], "left_anti"), "window-members")
+        done = rest.join(spans, "print").where("at >= start AND at < end").select("print", "list")
+        over = done.union(pivots.select(F.col("pivot").alias("print"), "list"))
+        rest = stored(rest.join(over, ["print", "list"], "left_anti"), "signature-members")
 
-    whole = owners.where("copies > 1").select("print", F.lit(0).alias("start"), (F.col("last") + 1).alias("end"))
+    whole = owners.where("copies > 1").select("print", F.lit(0).alias("start"), F.col("last").alias("end"))
     if links is None:
         spans, roots = whole, owners.select(F.col("print").alias("node"), F.col("print").alias("root")).limit(0)
     else:
@@ -188,4 +232,4 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     named = stored(named.select("print", "root", "first_key"), "passage-groups")
     groups = stored(named.groupBy("root").agg(F.min("first_key").alias("component_id")), "passage-groups")
     result = stored(spans.join(named, "print").join(groups, "root").select("print", "component_id", "passages"), "text-passages")
-    return windows.select("key", "print").join(result, "print").select(F.col("key").alias(key), "component_id", "passages")
+    return listed.select("key", "print").join(result, "print").select(F.col("key").alias(key), "component_id", "passages")
