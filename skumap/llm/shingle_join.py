@@ -199,9 +199,8 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", w
         return rows.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
     tested = stored(pairs("name", "first", members), "candidate-pairs")
-    links = stored(_similar(tested, sets, similarity), "similar-pairs")
+    roots = stored(connected_components(_similar(tested, sets, similarity)), "set-components")
     for step in ("last", "all"):
-        roots = stored(connected_components(links), "set-components")
         placed = members.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
         placed = stored(placed, "placed-members")
         open_lists = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("list")
@@ -217,10 +216,11 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", w
             new = pairs("name", "other", both.select("l.name", F.col("r.name").alias("other")))
         new = stored(new.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
         tested = tested.union(new)
-        links = links.union(stored(_similar(new, sets, similarity), "similar-pairs"))
+        links = stored(_similar(new, sets, similarity), "similar-pairs")
+        if not links.isEmpty():
+            roots = stored(connected_components(roots.union(links)), "set-components")
 
-    roots = connected_components(links).withColumnRenamed("node", "name")
-    smallest = filled.groupBy("name").agg(F.min("key").alias("key")).join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    smallest = filled.groupBy("name").agg(F.min("key").alias("key")).join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     smallest = stored(smallest, "set-keys")
     groups = stored(smallest.groupBy("root").agg(F.min("key").alias("component_id")), "components")
     groups = stored(smallest.join(groups, "root").select("name", "component_id"), "set-components")
