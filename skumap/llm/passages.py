@@ -3,8 +3,8 @@
 Every position of a text stands for the five words from there on. Under one
 random order of these shingles, all stretches of a text whose smallest shingle
 is the same form one compact window: the nodes of the Cartesian tree of the
-positions. Joining the windows of two orders by the stretches they have in common
-gives signatures: the smallest shingles of some fifty words under both orders. A text
+positions. Joining the windows of three orders by the stretches they have in common
+gives signatures: the smallest shingles of some fifty words under all orders. A text
 has a few of them per fifty words, instead of one for each of its stretches. Texts
 with a signature in common are compared around it, shingle by shingle.
 """
@@ -25,7 +25,7 @@ from skumap.sources.tables import fresh_dir, write_table
 SHINGLE = 5
 LEAST_WORDS = 50
 SIMILARITY = 80
-ORDERS = ((1, 2), (3, 4))  # random orders; a stretch has to agree under both of a pair
+ORDERS = (1, 2, 3)  # random orders; a stretch has to agree under all
 _SCATTER = 0x9E3779B97F4A7C15  # odd, so multiplying by its inverse undoes it modulo any power of two
 _GATHER = pow(_SCATTER, -1, 1 << 64)
 
@@ -65,18 +65,16 @@ def _positions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 def signatures(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, signature, first place in the text) of all stretches of ``least`` positions, without repeats."""
-    names, places = [], []
-    for pair in ORDERS:
-        starts, smallest = [], []
-        for order in pair:
-            windows = compact_windows(mix(shingles ^ mix(np.array([order], np.uint64))), first, end, least)
-            starts.append(np.maximum(windows[:, 0], windows[:, 1] - least + 1))  # first stretch with this smallest shingle
-            smallest.append(windows[:, 1])
-        both = np.union1d(*starts)
-        one, two = (at[np.searchsorted(start, both, side="right") - 1] for start, at in zip(starts, smallest))
-        names.append(mix(shingles[one] + mix(shingles[two] + np.uint64(pair[0]))))
-        places.append(np.minimum(one, two))
-    name, place = np.concatenate(names), np.concatenate(places)
+    starts, smallest = [], []
+    for order in ORDERS:
+        windows = compact_windows(mix(shingles ^ mix(np.array([order], np.uint64))), first, end, least)
+        starts.append(np.maximum(windows[:, 0], windows[:, 1] - least + 1))  # first stretch with this smallest shingle
+        smallest.append(windows[:, 1])
+    common = np.unique(np.concatenate(starts))
+    places = [at[np.searchsorted(start, common, side="right") - 1] for start, at in zip(starts, smallest)]
+    name, place = np.zeros(len(common), np.uint64), np.minimum.reduce(places)
+    for at in places:
+        name = mix(name + shingles[at])
     text = np.searchsorted(first, place, side="right") - 1
     order = np.lexsort((place, name, text))
     text, name, place = text[order], name[order], place[order]
@@ -128,6 +126,14 @@ def _dense(held: np.ndarray, at: int, least: int, needed: int) -> tuple[int, int
     return None
 
 
+def _same(own: np.ndarray, other: np.ndarray, at: int, other_at: int, least: int) -> tuple[int, int, int, int] | None:
+    """Equal stretches of ``least`` positions or more around two places."""
+    before, after = min(at, other_at, least), min(len(own) - at, len(other) - other_at, least)
+    differ = np.flatnonzero(own[at - before : at + after] != other[other_at - before : other_at + after]) - before
+    start, end = max(differ[differ < 0], default=-before - 1) + 1, min(differ[differ >= 0], default=after)
+    return (int(at + start), int(at + end), int(other_at + start), int(other_at + end)) if end - start >= least else None
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, least: int, similarity: int) -> list[tuple[int, int, int, int]]:
     """Similar stretches of two shingle sequences, as (start, end) in both, ends exclusive.
 
@@ -155,6 +161,8 @@ def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, le
             if not (left and span[0] < least or at + reach < len(own) and span[1] > len(near) - least):
                 break
             reach *= 4
+        # What surrounds an exact repeat can be too different for the whole to be similar.
+        best = best or _same(own, other, at, other_at, least)
         if best:
             found.append(best)
     return found
@@ -183,7 +191,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     ``similarity`` hundredths. Texts that share a signature are compared with two of them;
     those these don't match are compared among each other, until a turn finds nothing.
     Passages repeated word for word are always compared; the less similar and the
-    shorter a near repeat is, the likelier it has too few signatures in common.
+    shorter a near repeat is, the likelier it has no signature in common.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
 
@@ -206,7 +214,6 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         pivots = stored(ends.select("list", F.explode(F.array("low", "high")).alias("pivot")), "signature-pivots")
         theirs = rest.select(F.col("print").alias("pivot"), "list", F.col("at").alias("other_at")).join(pivots, ["list", "pivot"])
         matched = rest.join(stored(theirs, "signature-pivots"), "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_list(F.struct("at", "other_at")).alias("matches"))
-        matched = matched.where(F.size("matches") >= len(ORDERS))  # a passage repeated word for word has one for each pair of orders
         both = matched.join(sequences.toDF("print", "own"), "print").join(sequences.toDF("pivot", "other"), "pivot")
         found = stored(both.select("print", "pivot", _stretches(least, similarity).alias("found")).where(F.size("found") > 0), "common-passages")
         if found.isEmpty():
