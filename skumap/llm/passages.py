@@ -190,7 +190,8 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     they have. A common passage is one whose five-word shingles are similar by
     ``similarity`` hundredths. Texts that share a signature are compared with two of them;
     those these don't match are compared among each other, until a turn finds nothing.
-    Passages repeated word for word are always compared; the less similar and the
+    A passage repeated word for word is missed only if its signature stands earlier
+    in the same text, where only the first place is kept; the less similar and the
     shorter a near repeat is, the likelier it has no signature in common.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
