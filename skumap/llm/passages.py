@@ -134,6 +134,11 @@ def _same(own: np.ndarray, other: np.ndarray, at: int, other_at: int, least: int
     return (int(at + start), int(at + end), int(other_at + start), int(other_at + end)) if end - start >= least else None
 
 
+def _common(size: int, similarity: int) -> int:
+    """Shingles that two similar stretches of ``size`` positions have in common."""
+    return -(-2 * size * similarity // (100 + similarity))
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, least: int, similarity: int) -> list[tuple[int, int, int, int]]:
     """Similar stretches of two shingle sequences, as (start, end) in both, ends exclusive.
 
@@ -141,7 +146,7 @@ def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, le
     Stretches grow with the surroundings looked at, for as long as they stay similar.
     """
     found: list[tuple[int, int, int, int]] = []
-    needed = -(-2 * least * similarity // (100 + similarity))  # common shingles of two stretches of the least length
+    needed = _common(least, similarity)
     for at, other_at in sorted(matches.tolist()):
         if found and at < found[-1][1]:
             continue
@@ -181,6 +186,43 @@ def _stretches(least: int, similarity: int) -> Column:
     return stretches("own", "other", "matches")
 
 
+def surroundings(shingles: np.ndarray, lists: np.ndarray, at: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, new list) of places listed anew by ``size`` shingles around them.
+
+    Places that lie in ``least`` equal shingles of two texts, at the same distance
+    from their start, have a new list in common.
+    """
+    weights = mix(np.arange(1, size + 1, dtype=np.uint64))
+    rows, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for before in [*range(0, size - 1, least - size + 1), size - 1]:
+        row = np.flatnonzero((at >= before) & (at - before + size <= len(shingles)))
+        around = shingles[(at[row] - before)[:, None] + np.arange(size)].astype(np.uint64)
+        rows.append(row)
+        names.append(mix(mix(lists[row] + np.uint64(before)) + (mix(around) * weights).sum(axis=1, dtype=np.uint64)))
+    return np.concatenate(rows), np.concatenate(names)
+
+
+def _surroundings(size: int, least: int) -> Column:
+    @F.arrow_udf("array<struct<list:bigint,at:int,open:boolean>>")
+    def listed(sequences: pa.Array, places: pa.Array) -> pa.Array:
+        sizes, rows = [0], []
+        for sequence, own in zip(sequences, places):
+            lists, at, is_open = (own.values.field(i) for i in range(3))
+            row, name = surroundings(sequence.values.to_numpy(), lists.to_numpy().view(np.uint64), at.to_numpy(), size, least)
+            sizes.append(len(row))
+            rows.append(pa.StructArray.from_arrays([pa.array(name.view(np.int64)), at.take(pa.array(row)), is_open.take(pa.array(row))], ["list", "at", "open"]))
+        values = pa.concat_arrays(rows) if rows else pa.array([], pa.struct([("list", pa.int64()), ("at", pa.int32()), ("open", pa.bool_())]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), values)
+
+    return listed("sequence", "places")
+
+
+def _spans(links: DataFrame) -> DataFrame:
+    """``print``, ``start`` and ``end`` of all passages in both texts of every link."""
+    own = links.select("print", F.inline("found")).select("print", "start", "end")
+    return own.union(links.select(F.col("pivot").alias("print"), F.inline("found")).select("print", "other_start", "other_end")).distinct()
+
+
 def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Texts that share passages of ``least_words`` words or more with other rows.
 
@@ -188,13 +230,16 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     to) and ``passages`` (first word and end, exclusive). Texts without such a
     passage aren't returned, nor are null texts and shorter ones. Equal texts share all
     they have. A common passage is one whose five-word shingles are similar by
-    ``similarity`` hundredths. Texts that share a signature are compared with two of them;
-    those these don't match are compared among each other, until a turn finds nothing.
+    ``similarity`` hundredths. Texts that share a signature are compared with two of
+    them. Places that these don't match are listed anew by the shingles around them,
+    first by half a passage, then by so many that all texts of a list match. Passages
+    that each match another one of a list aren't compared with each other.
     A passage repeated word for word is missed only if its signature stands earlier
     in the same text, where only the first place is kept; the less similar and the
     shorter a near repeat is, the likelier it has no signature in common.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
+    needed = _common(least, similarity)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         return write_table(df, fresh_dir(spark, name))
@@ -209,31 +254,31 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     sequences = texts.join(members.select("print").distinct(), "print", "left_semi").dropDuplicates(["print"]).select("print", _sequence("text").alias("sequence"))
     sequences = stored(sequences, "passage-sequences")
 
-    links, rest = None, members
-    while True:
-        ends = rest.groupBy("list").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-        pivots = stored(ends.select("list", F.explode(F.array("low", "high")).alias("pivot")), "signature-pivots")
-        theirs = rest.select(F.col("print").alias("pivot"), "list", F.col("at").alias("other_at")).join(pivots, ["list", "pivot"])
-        matched = rest.join(stored(theirs, "signature-pivots"), "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_list(F.struct("at", "other_at")).alias("matches"))
+    links = None
+    for size in (0, needed // 2, needed):
+        if size:
+            # A place is settled once a found passage covers it.
+            settled = unsettled.join(_spans(found), "print").where("at >= start AND at < end").select("print", "list")
+            unsettled = stored(unsettled.join(settled, ["print", "list"], "left_anti"), "unsettled-places")
+            near = members.join(unsettled.select("list").distinct(), "list", "left_semi").join(unsettled.select("print", "list", F.lit(True).alias("open")), ["print", "list"], "left")
+            near = near.groupBy("print").agg(F.collect_list(F.struct("list", "at", F.coalesce("open", F.lit(False)).alias("open"))).alias("places"))
+            groups = stored(near.join(sequences, "print").select("print", F.inline(_surroundings(size, least))), "signature-surroundings")
+        else:
+            groups = members.withColumn("open", F.lit(True))
+        end = F.struct("open", "print", "at")
+        ends = groups.groupBy("list").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("high.open AND low.print != high.print")
+        pivots = ends.select("list", F.explode(F.array("low", "high")).alias("end")).select("list", F.col("end.print").alias("pivot"), F.col("end.at").alias("other_at"))
+        pivots = stored(pivots, "signature-pivots")
+        matched = groups.where("open").join(pivots, "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
         both = matched.join(sequences.toDF("print", "own"), "print").join(sequences.toDF("pivot", "other"), "pivot")
         found = stored(both.select("print", "pivot", _stretches(least, similarity).alias("found")).where(F.size("found") > 0), "common-passages")
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        # Signatures are done with once a found passage covers their place.
-        spans = found.select("print", F.inline("found")).select("print", "start", "end")
-        spans = spans.union(found.select(F.col("pivot").alias("print"), F.inline("found")).select("print", "other_start", "other_end")).distinct()
-        done = rest.join(spans, "print").where("at >= start AND at < end").select("print", "list")
-        over = done.union(pivots.select(F.col("pivot").alias("print"), "list"))
-        rest = stored(rest.join(over, ["print", "list"], "left_anti"), "signature-members")
+        if not size:  # these have been compared with all others of their list
+            members = unsettled = stored(members.join(pivots.select("list", F.col("pivot").alias("print")), ["list", "print"], "left_anti"), "signature-members")
 
     whole = owners.where("copies > 1").select("print", F.lit(0).alias("start"), F.col("last").alias("end"))
-    if links is None:
-        spans, roots = whole, owners.select(F.col("print").alias("node"), F.col("print").alias("root")).limit(0)
-    else:
-        own = links.select("print", F.inline("found")).select("print", "start", "end")
-        spans = own.union(links.select(F.col("pivot").alias("print"), F.inline("found")).select("print", "other_start", "other_end")).union(whole)
-        roots = connected_components(links.select("print", "pivot"))
+    spans = _spans(links).union(whole)
+    roots = connected_components(links.select("print", "pivot"))
     words = F.struct("start", (F.col("end") + SHINGLE - 1).alias("end"))
     spans = spans.groupBy("print").agg(F.array_sort(F.collect_set(words)).alias("passages"))
     named = owners.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

@@ -141,3 +141,11 @@ def test_common_passages(spark):
     assert {got[i].component_id for i in (0, 1, 2, *range(12, 42))} == {0} and {got[i].component_id for i in (3, 10, 11)} == {3}
     assert any(s.start <= 100 and s.end >= 160 for s in got[0].passages)
     assert passages.repeated_passages(table(spark, texts).limit(0)).count() == 0
+
+
+def test_passages_that_begin_alike_are_told_apart(spark):
+    start = prose(35)
+    passage = [start + prose(25) for _ in range(25)]
+    texts = [" ".join(prose(60) + passage[i // 2] + prose(60)) for i in range(50)]
+    got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(50)}
