@@ -1,12 +1,13 @@
 """Find passages that different texts have in common, word for word or nearly so.
 
-Every position of a text stands for the five words from there on. Under one
-random order of these shingles, all stretches of a text whose smallest shingle
-is the same form one compact window: the nodes of the Cartesian tree of the
-positions. Joining the windows of three orders by the stretches they have in common
-gives signatures: the smallest shingles of some fifty words under all orders. A text
-has a few of them per fifty words, instead of one for each of its stretches. Texts
-with a signature in common are compared around it, shingle by shingle.
+Every position of a text stands for the five words from there on, its shingle. An
+edit inside a passage changes four shingles or more, so a passage that is still
+similar keeps a long run of equal ones: 21 of 46 in fifty words at a similarity of
+0.8. Of every such run the shorter run with the smallest hash is a signature, the
+same in all texts that hold the long one: two similar passages always have a
+signature in common, unless their words repeat themselves. All stretches with the same
+smallest hash form one compact window, a node of the Cartesian tree of the
+positions. Texts with a signature in common are compared around it, shingle by shingle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from skumap.sources.tables import fresh_dir, write_table
 SHINGLE = 5
 LEAST_WORDS = 50
 SIMILARITY = 80
-ORDERS = (1, 2, 3)  # random orders; a stretch has to agree under all
 _SCATTER = 0x9E3779B97F4A7C15  # odd, so multiplying by its inverse undoes it modulo any power of two
 _GATHER = pow(_SCATTER, -1, 1 << 64)
 
@@ -63,26 +63,34 @@ def _positions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield runs(words.hashes, SHINGLE), first, np.maximum(first, end - SHINGLE + 1)
 
 
-def signatures(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, signature, first place in the text) of all stretches of ``least`` positions, without repeats."""
-    starts, smallest = [], []
-    for order in ORDERS:
-        windows = compact_windows(mix(shingles ^ mix(np.array([order], np.uint64))), first, end, least)
-        starts.append(np.maximum(windows[:, 0], windows[:, 1] - least + 1))  # first stretch with this smallest shingle
-        smallest.append(windows[:, 1])
-    common = np.unique(np.concatenate(starts))
-    places = [at[np.searchsorted(start, common, side="right") - 1] for start, at in zip(starts, smallest)]
-    name, place = np.zeros(len(common), np.uint64), np.minimum.reduce(places)
-    for at in places:
-        name = mix(name + shingles[at])
+def _common(size: int, similarity: int) -> int:
+    """Shingles that two similar stretches of ``size`` positions have in common."""
+    return -(-2 * size * similarity // (100 + similarity))
+
+
+def equal_run(least: int, similarity: int) -> int:
+    """Equal shingles in a row that two similar stretches of ``least`` positions have at least."""
+    common = _common(least, similarity)
+    edits = (least - common) // (SHINGLE - 1)
+    return -(-common // (edits + 1))
+
+
+def signatures(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, least: int, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, signature, place in the text), one or more for every equal run that similar stretches can share; without repeats."""
+    run = equal_run(least, similarity)
+    size = max(1, run // 3)
+    names = runs(shingles, size)
+    last = np.where(end - first >= least, end - size + 1, first)
+    place = np.unique(compact_windows(names, first, last, run - size + 1)[:, 1])
     text = np.searchsorted(first, place, side="right") - 1
+    name = names[place]
     order = np.lexsort((place, name, text))
     text, name, place = text[order], name[order], place[order]
     new = np.append(True, (text[1:] != text[:-1]) | (name[1:] != name[:-1]))[: len(text)]
     return text[new], name[new], place[new] - first[text[new]]
 
 
-def _signatures(text: str, least: int) -> Column:
+def _signatures(text: str, least: int, similarity: int) -> Column:
     """Number of positions of a text, and its signatures."""
 
     @F.arrow_udf("struct<positions:int,signatures:array<struct<list:bigint,at:int>>>")
@@ -90,7 +98,7 @@ def _signatures(text: str, least: int) -> Column:
         for texts in batches:
             positions, sizes, names, places = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles, first, end in _positions(texts):
-                text, name, place = signatures(shingles, first, end, least)
+                text, name, place = signatures(shingles, first, end, least, similarity)
                 positions.append(end - first)
                 sizes.append(np.bincount(text, minlength=len(first)))
                 names.append(name)
@@ -134,11 +142,6 @@ def _same(own: np.ndarray, other: np.ndarray, at: int, other_at: int, least: int
     return (int(at + start), int(at + end), int(other_at + start), int(other_at + end)) if end - start >= least else None
 
 
-def _common(size: int, similarity: int) -> int:
-    """Shingles that two similar stretches of ``size`` positions have in common."""
-    return -(-2 * size * similarity // (100 + similarity))
-
-
 def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, least: int, similarity: int) -> list[tuple[int, int, int, int]]:
     """Similar stretches of two shingle sequences, as (start, end) in both, ends exclusive.
 
@@ -235,8 +238,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     first by half a passage, then by so many that all texts of a list match. Passages
     that each match another one of a list aren't compared with each other.
     A passage repeated word for word is missed only if its signature stands earlier
-    in the same text, where only the first place is kept; the less similar and the
-    shorter a near repeat is, the likelier it has no signature in common.
+    in the same text, where only the first place is kept.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
     needed = _common(least, similarity)
@@ -245,7 +247,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         return write_table(df, fresh_dir(spark, name))
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("print", F.xxhash64("text"))
-    listed = stored(texts.select("key", "print", _signatures("text", least).alias("s")).select("key", "print", "s.*").where(F.size("signatures") > 0), "passage-signatures")
+    listed = stored(texts.select("key", "print", _signatures("text", least, similarity).alias("s")).select("key", "print", "s.*").where(F.size("signatures") > 0), "passage-signatures")
     owners = stored(listed.groupBy("print").agg(F.min("key").alias("first_key"), F.count("*").alias("copies"), F.max("positions").alias("last")), "passage-texts")
 
     entries = listed.select("print", F.inline("signatures"))

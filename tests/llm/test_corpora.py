@@ -149,3 +149,13 @@ def test_passages_that_begin_alike_are_told_apart(spark):
     texts = [" ".join(prose(60) + passage[i // 2] + prose(60)) for i in range(50)]
     got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
     assert got == {i: i // 2 * 2 for i in range(50)}
+
+
+def test_short_near_repeats_are_all_found(spark):
+    texts = []
+    for i in range(120):
+        passage = prose(50)
+        other = passage[: 5 + i % 40] + ["edit"] + passage[6 + i % 40 :]
+        texts += [" ".join(prose(30 + i % 7) + p + prose(40)) for p in (passage, other)]
+    got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(240)}
