@@ -8,6 +8,13 @@ same in all texts that hold the long one: two similar passages always have a
 signature in common, unless their words repeat themselves. All stretches with the same
 smallest hash form one compact window, a node of the Cartesian tree of the
 positions. Texts with a signature in common are compared around it, shingle by shingle.
+
+Each list of texts with one signature is compared with two of its members, then
+anew in lists of equal surroundings. Where places are still without a passage, or
+texts in different groups, all pairs of the list are held against each other by
+bit sketches of what surrounds the signature: each shingle flips one bit, so two
+sketches differ in no more bits than their surroundings in shingles, and no similar
+pair is ruled out.
 """
 
 from __future__ import annotations
@@ -26,6 +33,7 @@ from skumap.sources.tables import fresh_dir, write_table
 SHINGLE = 5
 LEAST_WORDS = 50
 SIMILARITY = 80
+SKETCH = 16  # 64-bit words of a sketch
 _SCATTER = 0x9E3779B97F4A7C15  # odd, so multiplying by its inverse undoes it modulo any power of two
 _GATHER = pow(_SCATTER, -1, 1 << 64)
 
@@ -220,6 +228,39 @@ def _surroundings(size: int, least: int) -> Column:
     return listed("sequence", "places")
 
 
+def sketches(shingles: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of positions up to ``reach`` from each place, and their sketch: one bit a shingle, flipped."""
+    around = at[:, None] + np.arange(-reach, reach)
+    inside = (around >= 0) & (around < len(shingles))
+    bits = 64 * SKETCH
+    bit = mix(shingles.astype(np.uint64))[np.where(inside, around, 0)] % np.uint64(bits)
+    bit = bit.astype(np.int64) + np.arange(len(at))[:, None] * bits
+    odd = np.bincount(bit[inside], minlength=len(at) * bits) & 1
+    return inside.sum(axis=1), np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(at), SKETCH)
+
+
+def _sketches(reach: int) -> Column:
+    names = ["list", "at", "open", "size", *[f"bits{i}" for i in range(SKETCH)]]
+    types = [pa.int64(), pa.int32(), pa.bool_(), pa.int32(), *[pa.int64()] * SKETCH]
+    kind = "list:bigint,at:int,open:boolean,size:int," + ",".join(f"{n}:bigint" for n in names[4:])
+
+    @F.arrow_udf(f"array<struct<{kind}>>")
+    def sketched(sequences: pa.Array, places: pa.Array) -> pa.Array:
+        sizes, rows = [0], []
+        for sequence, own in zip(sequences, places):
+            columns = [own.values.field(i) for i in range(3)]
+            own_sequence, at = sequence.values.to_numpy(), columns[1].to_numpy()
+            for i in range(0, len(at), 1000):
+                size, bits = sketches(own_sequence, at[i : i + 1000], reach)
+                parts = [*[c.slice(i, 1000) for c in columns], pa.array(size.astype(np.int32)), *[pa.array(np.ascontiguousarray(b)) for b in bits.T]]
+                rows.append(pa.StructArray.from_arrays(parts, names))
+            sizes.append(len(at))
+        values = pa.concat_arrays(rows) if rows else pa.array([], pa.struct(list(zip(names, types))))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), values)
+
+    return sketched("sequence", "places")
+
+
 def _spans(links: DataFrame) -> DataFrame:
     """``print``, ``start`` and ``end`` of all passages in both texts of every link."""
     own = links.select("print", F.inline("found")).select("print", "start", "end")
@@ -233,10 +274,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     to) and ``passages`` (first word and end, exclusive). Texts without such a
     passage aren't returned, nor are null texts and shorter ones. Equal texts share all
     they have. A common passage is one whose five-word shingles are similar by
-    ``similarity`` hundredths. Texts that share a signature are compared with two of
-    them. Places that these don't match are listed anew by the shingles around them,
-    first by half a passage, then by so many that all texts of a list match. Passages
-    that each match another one of a list aren't compared with each other.
+    ``similarity`` hundredths.
     A passage repeated word for word is missed only if its signature stands earlier
     in the same text, where only the first place is kept.
     """
@@ -256,31 +294,56 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     sequences = texts.join(members.select("print").distinct(), "print", "left_semi").dropDuplicates(["print"]).select("print", _sequence("text").alias("sequence"))
     sequences = stored(sequences, "passage-sequences")
 
-    links = None
-    for size in (0, needed // 2, needed):
-        if size:
-            # A place is settled once a found passage covers it.
-            settled = unsettled.join(_spans(found), "print").where("at >= start AND at < end").select("print", "list")
-            unsettled = stored(unsettled.join(settled, ["print", "list"], "left_anti"), "unsettled-places")
-            near = members.join(unsettled.select("list").distinct(), "list", "left_semi").join(unsettled.select("print", "list", F.lit(True).alias("open")), ["print", "list"], "left")
-            near = near.groupBy("print").agg(F.collect_list(F.struct("list", "at", F.coalesce("open", F.lit(False)).alias("open"))).alias("places"))
-            groups = stored(near.join(sequences, "print").select("print", F.inline(_surroundings(size, least))), "signature-surroundings")
-        else:
-            groups = members.withColumn("open", F.lit(True))
-        end = F.struct("open", "print", "at")
-        ends = groups.groupBy("list").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("high.open AND low.print != high.print")
-        pivots = ends.select("list", F.explode(F.array("low", "high")).alias("end")).select("list", F.col("end.print").alias("pivot"), F.col("end.at").alias("other_at"))
-        pivots = stored(pivots, "signature-pivots")
-        matched = groups.where("open").join(pivots, "list").where("print != pivot").groupBy("print", "pivot").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
+    def compared(matched: DataFrame) -> DataFrame:
+        """Passages around the ``matches`` of every ``print`` with its ``pivot``."""
         both = matched.join(sequences.toDF("print", "own"), "print").join(sequences.toDF("pivot", "other"), "pivot")
-        found = stored(both.select("print", "pivot", _stretches(least, similarity).alias("found")).where(F.size("found") > 0), "common-passages")
-        links = found if links is None else links.union(found)
-        if not size:  # these have been compared with all others of their list
-            members = unsettled = stored(members.join(pivots.select("list", F.col("pivot").alias("print")), ["list", "print"], "left_anti"), "signature-members")
+        return stored(both.select("print", "pivot", _stretches(least, similarity).alias("found")).where(F.size("found") > 0), "common-passages")
+
+    def with_pivots(places: DataFrame) -> DataFrame:
+        """Open places, and those of other groups, beside the first and last text of their list."""
+        end = F.struct("print", "at", "root")
+        ends = places.groupBy("list").agg(F.min(end).alias("low"), F.max(end).alias("high"), F.min("root").alias("first"), F.max("root").alias("last"), F.max("open").alias("open"))
+        ends = ends.where("low.print != high.print AND (open OR first != last)")
+        pivots = ends.select("list", F.inline(F.array("low", "high"))).toDF("list", "pivot", "other_at", "pivot_root")
+        matched = places.join(stored(pivots, "signature-pivots"), "list").where("print != pivot AND (open OR root != pivot_root)")
+        return matched.groupBy("print", "pivot").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
+
+    def unsettled(places: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+        """Places of all lists that have one without a passage, or texts of different groups."""
+        covered = places.where("open").join(_spans(found), "print").where("at >= start AND at < end").select("print", "list", "at", F.lit(True).alias("covered")).distinct()
+        placed = places.drop("root").join(covered, ["print", "list", "at"], "left").join(roots.withColumnRenamed("node", "print"), "print", "left")
+        placed = stored(placed.select("list", "print", "at", F.coalesce("root", "print").alias("root"), (F.col("open") & F.col("covered").isNull()).alias("open")), "placed-signatures")
+        lists = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("open").alias("open")).where("open OR low < high")
+        return stored(placed.join(lists.select("list"), "list", "left_semi"), "unsettled-places")
+
+    def around(places: DataFrame, listed: Column) -> DataFrame:
+        near = places.groupBy("print", "root").agg(F.collect_list(F.struct("list", "at", "open")).alias("places"))
+        return near.join(sequences, "print").select("print", "root", F.inline(listed))
+
+    places = members.select("list", "print", "at", F.col("print").alias("root"), F.lit(True).alias("open"))
+    links = found = compared(with_pivots(places))
+    roots = stored(connected_components(found.select("print", "pivot")), "passage-roots")
+    places = unsettled(places, found, roots)
+
+    found = compared(with_pivots(stored(around(places, _surroundings(needed, least)), "signature-surroundings")))
+    links = links.union(found)
+    roots = stored(connected_components(roots.union(found.select("print", "pivot"))), "passage-roots")
+    places = unsettled(places, found, roots)
+
+    # Similar stretches around a signature lie within this reach of it, edits included.
+    sketched = stored(around(places, _sketches(2 * least - needed)), "signature-sketches")
+    left, right = sketched.alias("l"), sketched.alias("r")
+    differing = sum(F.bit_count(F.col(f"l.bits{i}").bitwiseXOR(F.col(f"r.bits{i}"))) for i in range(SKETCH))
+    apart = (F.col("l.root") != F.col("r.root")) | F.col("l.open") | F.col("r.open")
+    near = differing <= F.col("l.size") + F.col("r.size") - 2 * needed
+    both = left.join(right, (F.col("l.list") == F.col("r.list")) & (F.col("l.print") < F.col("r.print")) & apart & near)
+    both = both.select("l.print", F.col("r.print").alias("pivot"), F.struct("l.at", F.col("r.at").alias("other_at")).alias("match"))
+    found = compared(both.groupBy("print", "pivot").agg(F.collect_set("match").alias("matches")))
+    links = links.union(found)
+    roots = connected_components(roots.union(found.select("print", "pivot")))
 
     whole = owners.where("copies > 1").select("print", F.lit(0).alias("start"), F.col("last").alias("end"))
     spans = _spans(links).union(whole)
-    roots = connected_components(links.select("print", "pivot"))
     words = F.struct("start", (F.col("end") + SHINGLE - 1).alias("end"))
     spans = spans.groupBy("print").agg(F.array_sort(F.collect_set(words)).alias("passages"))
     named = owners.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

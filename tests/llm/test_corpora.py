@@ -159,3 +159,24 @@ def test_short_near_repeats_are_all_found(spark):
         texts += [" ".join(prose(30 + i % 7) + p + prose(40)) for p in (passage, other)]
     got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
     assert got == {i: i // 2 * 2 for i in range(240)}
+
+
+def test_near_repeats_in_a_list_of_passages_that_begin_alike(spark):
+    start, texts = prose(30), []
+    for _ in range(20):
+        passage = start + prose(30)
+        other = passage[:33] + ["edit"] + passage[34:]
+        texts += [" ".join(prose(60) + p + prose(60)) for p in (passage, other)]
+    got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(40)}
+
+
+def test_groups_are_linked_by_a_passage_beside_others(spark):
+    start, texts = prose(20), []
+    link = start + prose(40)
+    for _ in range(12):
+        own = prose(60)
+        texts += [" ".join(prose(40) + own + prose(40) + link), " ".join(prose(30) + own + prose(30))]
+    texts += [" ".join(prose(50) + start + prose(50)) for _ in range(20)]
+    got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {i: 0 for i in range(24)}
