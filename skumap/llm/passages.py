@@ -84,18 +84,14 @@ def equal_run(least: int, similarity: int) -> int:
 
 
 def signatures(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, least: int, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, signature, place in the text), one or more for every equal run that similar stretches can share; without repeats."""
+    """(text, signature, place in the text), one or more for every equal run that similar stretches can share."""
     run = equal_run(least, similarity)
     size = max(1, run // 3)
     names = runs(shingles, size)
     last = np.where(end - first >= least, end - size + 1, first)
     place = np.unique(compact_windows(names, first, last, run - size + 1)[:, 1])
     text = np.searchsorted(first, place, side="right") - 1
-    name = names[place]
-    order = np.lexsort((place, name, text))
-    text, name, place = text[order], name[order], place[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (name[1:] != name[:-1]))[: len(text)]
-    return text[new], name[new], place[new] - first[text[new]]
+    return text, names[place], place - first[text]
 
 
 def _signatures(text: str, least: int, similarity: int) -> Column:
@@ -275,8 +271,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     passage aren't returned, nor are null texts and shorter ones. Equal texts share all
     they have. A common passage is one whose five-word shingles are similar by
     ``similarity`` hundredths.
-    A passage repeated word for word is missed only if its signature stands earlier
-    in the same text, where only the first place is kept.
+    A text that holds a passage several times has all of them in ``passages``.
     """
     spark, least = docs.sparkSession, least_words - SHINGLE + 1
     needed = _common(least, similarity)

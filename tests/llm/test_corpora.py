@@ -180,3 +180,10 @@ def test_groups_are_linked_by_a_passage_beside_others(spark):
     texts += [" ".join(prose(50) + start + prose(50)) for _ in range(20)]
     got = {r.doc_id: r.component_id for r in passages.repeated_passages(table(spark, texts)).collect()}
     assert got == {i: 0 for i in range(24)}
+
+
+def test_every_occurrence_of_a_passage_is_found(spark):
+    passage = prose(60)
+    texts = [" ".join(prose(40) + passage[20:45] + prose(40) + passage + prose(70) + passage + prose(20)), " ".join(prose(30) + passage + prose(30))]
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {0: [(105, 165), (235, 295)], 1: [(30, 90)]}
