@@ -107,42 +107,80 @@ def _record(data: bytes, start: int) -> tuple[dict | None, int, str]:
     }, end + 4, ""
 
 
-def _member(data: bytes, start: int) -> tuple[dict | None, int, str]:
-    """The record in the gzip member at ``start``."""
+def _unpacked(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``start`` holds, up to its damage if it has any, and where it ends."""
     unpack, at, out = zlib.decompressobj(31), start, []
-    try:
-        while not unpack.eof and at < len(data):
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
             out.append(unpack.decompress(data[at : at + (1 << 16)]))
-            at += 1 << 16
-    except zlib.error:
-        return None, start, "damaged member"
-    if not unpack.eof:
-        return None, start, "unfinished member"
-    record, _, failed = _record(b"".join(out), 0)
-    return record, min(at, len(data)) - len(unpack.unused_data), failed
-
-
-def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive in order, and the gaps between them with what failed first."""
-    packed = data[:3] == _MEMBER or (data.find(_MEMBER) >= 0 and data.find(b"WARC/1.") < 0)
-    read, mark = (_member, _MEMBER) if packed else (_record, b"WARC/1.")
+        except zlib.error:
+            try:
+                while True:  # byte by byte, to lose nothing before the damage
+                    out.append(before.decompress(data[at : at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(out), at, "damaged member"
+        at += 1 << 16
+    end = min(at, len(data)) - len(unpack.unused_data)
+    return b"".join(out), end, "" if unpack.eof else "unfinished member"
+
+
+def _records(data: bytes) -> Iterator[dict]:
     at = 0
     while at < len(data):
-        record, end, failed = read(data, at)
+        record, end, failed = _record(data, at)
         start = at
         while record is None:
-            start = data.find(mark, start + 1)
+            start = data.find(b"WARC/1.", start + 1)
             if start < 0:
                 yield {"start": at, "end": len(data), "gap": failed}
                 return
-            if packed or data[start - 1 : start] == b"\n":
-                record, end, _ = read(data, start)
+            if data[start - 1 : start] == b"\n":
+                record, end, _ = _record(data, start)
         if start > at:
             yield {"start": at, "end": start, "gap": failed}
         yield {"start": start, "end": end, **record}
         at = end
 
 
+def _packed_records(data: bytes) -> Iterator[dict]:
+    at, gap = 0, None
+    while at < len(data):
+        content, end, failed = _unpacked(data, at)
+        held, found = [], False
+        for row in _records(content):
+            if failed and row["end"] == len(content):
+                break  # nothing behind it shows that the damage isn't in this record
+            held.append(row | {"start": at, "end": end})
+            if "gap" in row:
+                continue
+            if gap:
+                yield gap | {"end": at}
+            yield from held
+            held, found, gap = [], True, None
+        if found and not failed:
+            yield from held
+        elif not gap:
+            gap = {"start": at, "gap": failed or (held[0]["gap"] if held else "empty member")}
+        if failed:
+            end = data.find(_MEMBER, at + 1)
+        at = end if end >= 0 else len(data)
+    if gap:
+        yield gap | {"end": len(data)}
+
+
+def salvage(data: bytes) -> Iterator[dict]:
+    """All valid records of an archive in order, and the gaps between them with what failed first.
+
+    In a compressed archive, ``start`` and ``end`` are those of the gzip member that
+    holds the record or gap. A damaged member gives the records before its damage,
+    except one that ends right there, whose checksum can't be tested.
+    """
+    packed = data[:3] == _MEMBER or (data.find(_MEMBER) >= 0 and data.find(b"WARC/1.") < 0)
+    return _packed_records(data) if packed else _records(data)
+
+
 def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
     """Records and gaps of all archives in a folder.
 

@@ -132,6 +132,20 @@ def test_records_behind_damage_are_recovered(packed):
     assert list(warc.salvage(b"")) == [] and [r["end"] for r in warc.salvage(b"noise")] == [5]
 
 
+def test_members_of_several_records_are_read_whole():
+    def record(body):
+        return f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+
+    bodies = [RNG.bytes(40_000) for _ in range(6)]
+    # Deliberately damaged: the first record of the second member has a wrong length, and the last member is cut short.
+    broken = record(bodies[2]).replace(b"Length: 4", b"Length: 5")
+    parts = [gzip.compress(record(bodies[0]) + record(bodies[1])), gzip.compress(broken + record(bodies[3]) + b"rest"), gzip.compress(record(bodies[4]) + record(bodies[5]))[:-9000]]
+    rows = list(warc.salvage(b"".join(parts)))
+    assert [r["payload"] for r in rows if "payload" in r] == [bodies[i] for i in (0, 1, 3, 4)]
+    edges = np.cumsum([0, *map(len, parts)]).tolist()
+    assert [(r["start"], r["end"]) for r in rows if "gap" in r] == [(edges[1], edges[2])] * 2 + [(edges[2], edges[3])]
+
+
 def test_common_passages(spark):
     passage = prose(60)
     texts = [" ".join(prose(100) + list(p) + prose(80)) for p in (passage, passage, edited(passage, 1), [], [], prose(60))]
