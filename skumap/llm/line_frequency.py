@@ -1,8 +1,10 @@
 """Remove lines that most pages of a site repeat: menus, notices, footers.
 
 A line's frequency is relative to its site: the pages that contain it, divided
-by all pages of the host. Pages with exactly the same text count once, since
-copies of a page say nothing about the site's layout.
+by all pages of the host. Copies of a page say nothing about the site's layout, so
+pages with the same smallest hash of five words in a row count once. Two pages have
+it in common with a chance equal to their similarity: always if their text is the
+same, mostly if they are near copies, hardly ever if they share a menu only.
 """
 
 from __future__ import annotations
@@ -10,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skumap.sources.tables import fresh_dir, write_table
+
 RATIO = 0.1
 LEAST_PAGES = 5
+SHINGLE = 5  # words
 
 
 def _host(column: str) -> Column:
@@ -22,6 +27,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _page(text: Column) -> Column:
+    """Smallest hash of ``SHINGLE`` words in a row; fewer words make one."""
+    words = F.split(F.translate(F.coalesce(text, F.lit("")), "\n\r\t", "   "), " ", -1)
+    # Single words are read in constant time; slices would copy the whole text each.
+    run = lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)])
+    hashes = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))), lambda i: run(w, i))
+    return F.array_min(F.flatten(F.transform(F.array(F.array_remove(words, "")), hashes)))
+
+
 def frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per host, hashes of the lines on more than ``ratio`` of its pages.
 
@@ -30,12 +44,14 @@ def frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "text",
     are never frequent, and blank lines aren't counted. Rows without a host
     form one host; null texts are pages without lines.
     """
-    pages = docs.select(_host(host).alias("host"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("page"), F.col(text).alias("text"))
-    filled = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
-    lines = pages.select("host", "page", F.explode(F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("pages")).where(F.col("pages") >= least_pages)
-    totals = pages.groupBy("host").agg(F.countDistinct("page").alias("total"))
-    common = counts.join(totals, "host").where(F.col("pages") > ratio * F.col("total"))
+    filled = F.filter(_lines(F.coalesce(text, F.lit(""))), lambda line: F.trim(line) != "")
+    hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
+    # A null line stands for the page itself.
+    lines = docs.select(_host(host).alias("host"), _page(F.col(text)).alias("page"), F.explode(F.array_append(hashes, F.lit(None).cast("long"))).alias("line"))
+    counts = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("pages")).where(F.col("line").isNull() | (F.col("pages") >= least_pages))
+    counts = write_table(counts, fresh_dir(docs.sparkSession, "line-counts"))
+    totals = counts.where("line IS NULL").select("host", F.col("pages").alias("total"))
+    common = counts.where("line IS NOT NULL").join(totals, "host").where(F.col("pages") > ratio * F.col("total"))
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 

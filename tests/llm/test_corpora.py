@@ -101,6 +101,14 @@ def test_frequent_lines(spark):
     assert got[99].text is None and got[100].text == "menu" and got[101].text == "" and got[200].text == "copied\nwhole"
 
 
+def test_near_copies_keep_their_text(spark):
+    copied = [prose(12) for _ in range(20)]
+    texts = ["\n".join(" ".join(w) for w in [["menu"], *copied[:i % 20], edited(copied[i % 20], 1), *copied[i % 20 + 1 :]]) for i in range(100)]
+    texts += ["\n".join(["menu", *(" ".join(prose(12)) for _ in range(20))]) for _ in range(200)]
+    got = {r.doc_id: r.text for r in line_frequency.drop_frequent_lines(table(spark, texts)).collect()}
+    assert got == {i: t.removeprefix("menu\n") for i, t in enumerate(texts)}
+
+
 def test_pages_survive_the_archives(spark, tmp_path):
     html = ["<p>é</p>", "<p>é</p>", "", None, "WARC/1.1\r\nWARC-Type: response\r\n\r\n\r\n\r\nx", "b" * 90_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://x.example/\r\n{i}" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
