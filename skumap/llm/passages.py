@@ -146,6 +146,14 @@ def _same(own: np.ndarray, other: np.ndarray, at: int, other_at: int, least: int
     return (int(at + start), int(at + end), int(other_at + start), int(other_at + end)) if end - start >= least else None
 
 
+def _covered(own: np.ndarray, other: np.ndarray, least: int, needed: int) -> np.ndarray:
+    """Whether each place lies in ``least`` positions of which the other text has ``needed`` or more anywhere."""
+    held = np.append(0, np.cumsum(np.isin(own, other)))
+    good = np.append(0, np.cumsum(held[least:] - held[:-least] >= needed))
+    place = np.arange(len(own))
+    return good[np.minimum(place + 1, len(good) - 1)] > good[np.clip(place - least + 1, 0, len(good) - 1)]
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, least: int, similarity: int) -> list[tuple[int, int, int, int]]:
     """Similar stretches of two shingle sequences, as (start, end) in both, ends exclusive.
 
@@ -154,6 +162,9 @@ def common_stretches(own: np.ndarray, other: np.ndarray, matches: np.ndarray, le
     """
     found: list[tuple[int, int, int, int]] = []
     needed = _common(least, similarity)
+    matches = matches[_covered(own, other, least, needed)[matches[:, 0]]]
+    if len(matches):
+        matches = matches[_covered(other, own, least, needed)[matches[:, 1]]]
     for at, other_at in sorted(matches.tolist()):
         if found and at < found[-1][1]:
             continue
