@@ -46,8 +46,9 @@ def frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "text",
     """
     filled = F.filter(_lines(F.coalesce(text, F.lit(""))), lambda line: F.trim(line) != "")
     hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
-    # A null line stands for the page itself.
-    lines = docs.select(_host(host).alias("host"), _page(F.col(text)).alias("page"), F.explode(F.array_append(hashes, F.lit(None).cast("long"))).alias("line"))
+    # A null line stands for the page itself. Pages are named first, or each of their lines would do it again.
+    pages = docs.select(_host(host).alias("host"), _page(F.col(text)).alias("page"), F.array_append(hashes, F.lit(None).cast("long")).alias("lines"))
+    lines = pages.select("host", "page", F.explode("lines").alias("line"))
     counts = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("pages")).where(F.col("line").isNull() | (F.col("pages") >= least_pages))
     counts = write_table(counts, fresh_dir(docs.sparkSession, "line-counts"))
     totals = counts.where("line IS NULL").select("host", F.col("pages").alias("total"))
