@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumap.llm import byte_bpe, decontamination, exact_copies, line_frequency, line_quality, passages, secret_scan, shingle_join, toxicity, warc
+from skumap.llm import byte_bpe, decontamination, exact_copies, importance, line_frequency, line_quality, passages, secret_scan, shingle_join, toxicity, warc
 from skumap.sources.tables import fresh_dir, read_table
 
 TOXIC_FROM = 0.7
@@ -111,3 +111,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share passages of fifty words or more with others, and where those stand."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's words, and the tenth drawn by it."""
+    return importance.importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
