@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumap.llm import byte_bpe, decontamination, exact_copies, importance, line_frequency, line_quality, passages, secret_scan, shingle_join, toxicity, warc
+from skumap.llm import byte_bpe, decontamination, exact_copies, importance, line_frequency, line_quality, passages, repeated_bytes, secret_scan, shingle_join, toxicity, warc
 from skumap.sources.tables import fresh_dir, read_table
 
 TOXIC_FROM = 0.7
@@ -116,3 +116,9 @@ def common_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark's words, and the tenth drawn by it."""
     return importance.importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats fifty bytes of an earlier one, and a digest of the rest."""
+    cut = repeated_bytes.cut_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

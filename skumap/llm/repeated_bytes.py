@@ -24,7 +24,7 @@ from skumap.llm.words import mix, slices, text_bytes
 from skumap.sources.tables import fresh_dir, write_table
 
 LEAST = 50
-FIRST = 16  # bytes that the first names tell apart
+FIRST = 24  # bytes that the first names tell apart
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LISTS = {"name": np.int64, "zone": np.int64, "start": np.int32, "size": np.int32}
 
