@@ -25,36 +25,33 @@ from skumap.sources.tables import fresh_dir, write_table
 
 LEAST = 50
 FIRST = 24  # bytes that the first names tell apart
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_LISTS = {"name": np.int64, "zone": np.int64, "start": np.int32, "size": np.int32}
-
-
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Names of stretches made of two others."""
-    return mix(left * _FACTOR + right)
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64))
+_LISTS = dict.fromkeys(("name", "zone", "place"), np.int64)
 
 
 def names(data: np.ndarray, size: int) -> np.ndarray:
     """Name of every ``size`` bytes in a row, built by doubling; equal bytes have equal names."""
     if len(data) < size:
         return np.zeros(0, np.uint64)
-    found, length = mix(data.astype(np.uint64) + np.uint64(1)), 1
+    found, length = _BYTE_NAMES[data], 1
     while length < size:
         step = min(length, size - length)
-        found, length = _pair(found[: len(found) - step], found[step:]), length + step
-    return found
+        found, length = found[: len(found) - step] * np.uint64(pow(_FACTOR, step, 1 << 64)) + found[step:], length + step
+    return mix(found)
 
 
-def zones(data: np.ndarray, least: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(name, zone, start, size) of the sampled suffixes of one text.
+def zones(data: np.ndarray, least: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(name, zone, place) of the sampled suffixes of one text.
 
     Of every ``least`` bytes the suffix whose first bytes have the smallest name is sampled. Its zone
-    are the stretches that agree on it: ``size`` of them, from ``start`` on.
+    are the stretches that agree on it: ``place % least + 1`` of them, from ``place // least`` on. Names
+    and zones have 48 bits, which shuffle in fewer bytes; zones are told apart by both.
     """
     short = names(data, first)
     n = len(data) - least + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(3))
     bits = np.uint64(len(data).bit_length())
     placed = short >> bits << bits | np.arange(len(short), dtype=np.uint64)
     width, length = least - first + 1, 1
@@ -66,8 +63,8 @@ def zones(data: np.ndarray, least: int, first: int) -> tuple[np.ndarray, np.ndar
     size = np.diff(np.append(start, n))
     zone = size.astype(np.uint64)
     for offset in range(0, 2 * least, first):
-        zone = _pair(zone, short[start + np.minimum(offset, size + least - 1 - first)])
-    return short[at[start]].view(np.int64), zone.view(np.int64), start, size
+        zone = mix(zone * np.uint64(_FACTOR) + short[start + np.minimum(offset, size + least - 1 - first)])
+    return (short[at[start]] >> np.uint64(16)).view(np.int64), (zone >> np.uint64(16)).view(np.int64), start * least + size - 1
 
 
 def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -85,16 +82,14 @@ def _lists(rows: list[tuple[np.ndarray, ...]], fields: dict[str, type]) -> pa.Ar
 
 
 def _sampled(text: str, least: int, fields: list[str]) -> Column:
-    kind = {f: _LISTS[f] for f in fields}
-
-    @F.arrow_udf("array<struct<" + ",".join(f"{f}:{'bigint' if t is np.int64 else 'int'}" for f, t in kind.items()) + ">>")
+    @F.arrow_udf("array<struct<" + ",".join(f"{f}:bigint" for f in fields) + ">>")
     def sampled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
             for data in _each_text(texts):
                 found = dict(zip(_LISTS, zones(data, least, min(FIRST, least))))
                 rows.append(tuple(found[f] for f in fields))
-            yield _lists(rows, kind)
+            yield _lists(rows, {f: _LISTS[f] for f in fields})
 
     return sampled(text)
 
@@ -156,13 +151,14 @@ def cut_repeated_bytes(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     keyed = texts.where("key IS NOT NULL AND text IS NOT NULL")
     sampled = lambda *fields: keyed.select("key", F.inline(_sampled("text", least, list(fields))))
     shared = stored(_repeated(sampled("name"), "name").select("name"), "shared-suffixes")
-    suffixes = stored(sampled("name", "zone", "start", "size").join(shared, "name"), "suffixes")
+    suffixes = stored(sampled("name", "zone", "place").join(shared, "name"), "suffixes")
 
     zoned = stored(suffixes.groupBy("name", "zone").agg(F.min("key").alias("first_key")), "suffix-zones")
     several = zoned.groupBy("name").agg(F.count("*").alias("zones")).where("zones > 1").select("name", F.lit(True).alias("several"))
     zoned = zoned.join(several, "name", "left")
     placed = suffixes.join(zoned, ["name", "zone"]).where("key > first_key OR several")
-    marks = placed.select("key", "start", "size", (F.col("key") > F.col("first_key")).alias("repeated"))
+    start, size = F.expr(f"int(place div {least})"), F.expr(f"int(place % {least} + 1)")
+    marks = placed.select("key", start.alias("start"), size.alias("size"), (F.col("key") > F.col("first_key")).alias("repeated"))
     marks = stored(marks.groupBy("key", "repeated").agg(F.collect_list(F.struct("start", "size")).alias("marks")), "suffix-marks")
 
     open_texts = keyed.join(marks.where("NOT repeated").select("key", "marks"), "key")
