@@ -13,6 +13,7 @@ import base64
 import struct
 from collections.abc import Iterator
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # or SentencePiece's own word mark.
 _FIRST_LETTER = 0x100
 _TO_LETTERS = {b: _FIRST_LETTER + b for b in range(256)}
-_REMEMBERED = 600_000  # pre-tokens whose ids a worker keeps at hand
+_REMEMBERED = 32 << 20  # bytes of pre-tokens and their ids that a worker keeps at hand
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -76,10 +77,12 @@ class _Encoded(dict):
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.size = 0
 
     def __missing__(self, part: str) -> bytes:
         ids = self.pieces.encode(_letters(part.encode()))
         self[part] = packed = struct.pack(f"={len(ids)}i", *ids)
+        self.size += getsizeof(part) + getsizeof(packed) + 100  # with the place in the table
         return packed
 
 
@@ -91,24 +94,12 @@ class _Encoder:
         self.known = _Encoded(model)
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self.known) > _REMEMBERED:
+        if self.known.size > _REMEMBERED:
             self.known.clear()
+            self.known.size = 0
         return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32)
 
 
-def encode(self, text: str) -> np.ndarray:
-        parts = self.split(text)
-        new = [part for part in set(parts) if part not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {}
-            new = list(set(parts))
-        if new:
-            as_letters = [_letters(p.encode()) for p in new]
-            ids = self.pieces.encode(as_letters, num_threads=1)
-            self.known.update(zip(new, [struct.pack(f"={len(i)}i", *i) for i in ids]))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
-
-
 def encode(text: Column | str, tokens: list[bytes]) -> Column:
     """Token ids (array<int>) of whole texts; a null or empty text has none."""
     model = sentencepiece_model(tokens)

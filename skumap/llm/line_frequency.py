@@ -1,10 +1,7 @@
 """Remove lines that most pages of a site repeat: menus, notices, footers.
 
-A line's frequency is relative to its site: the pages that contain it, divided
-by all pages of the host. Copies of a page say nothing about the site's layout, so
-pages with the same smallest hash of five words in a row count once. Two pages have
-it in common with a chance equal to their similarity: always if their text is the
-same, mostly if they are near copies, hardly ever if they share a menu only.
+A line's frequency is relative to its site: the pages that contain it, divided by
+all pages of the host. Pages with the very same text count once.
 """
 
 from __future__ import annotations
@@ -14,9 +11,8 @@ from pyspark.sql import functions as F
 
 from skumap.sources.tables import fresh_dir, write_table
 
-RATIO = 0.1
-LEAST_PAGES = 5
-SHINGLE = 5  # words
+RATIO = 0.4  # above the third of a site that versions of one page may hold, or those would lose their text
+LEAST_PAGES = 5  # on a site of fewer, every page would be its own boilerplate
 
 
 def _host(column: str) -> Column:
@@ -27,15 +23,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _page(text: Column) -> Column:
-    """Smallest hash of ``SHINGLE`` words in a row; fewer words make one."""
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), "\n\r\t", "   "), " ", -1)
-    # Single words are read in constant time; slices would copy the whole text each.
-    run = lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)])
-    hashes = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))), lambda i: run(w, i))
-    return F.array_min(F.flatten(F.transform(F.array(F.array_remove(words, "")), hashes)))
-
-
 def frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per host, hashes of the lines on more than ``ratio`` of its pages.
 
@@ -46,8 +33,8 @@ def frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "text",
     """
     filled = F.filter(_lines(F.coalesce(text, F.lit(""))), lambda line: F.trim(line) != "")
     hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
-    # A null line stands for the page itself. Pages are named first, or each of their lines would do it again.
-    pages = docs.select(_host(host).alias("host"), _page(F.col(text)).alias("page"), F.array_append(hashes, F.lit(None).cast("long")).alias("lines"))
+    # A null line stands for the page itself.
+    pages = docs.select(_host(host).alias("host"), F.xxhash64(text).alias("page"), F.array_append(hashes, F.lit(None).cast("long")).alias("lines"))
     lines = pages.select("host", "page", F.explode("lines").alias("line"))
     counts = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("pages")).where(F.col("line").isNull() | (F.col("pages") >= least_pages))
     counts = write_table(counts, fresh_dir(docs.sparkSession, "line-counts"))
@@ -63,11 +50,13 @@ def drop_frequent_lines(docs: DataFrame, *, host: str = "source", text: str = "t
     all lines becomes empty. ``dropped`` names a column for the number of lines
     taken out.
     """
-    common = frequent_lines(docs, host=host, text=text, ratio=ratio, least_pages=least_pages).select(F.struct("host", "lines").alias("_site"))
-    joined = docs.join(common, _host(host) == F.col("_site.host"), "left")
-    kept = F.filter(_lines(F.col(text)), lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("_site.lines"), F.xxhash64(line)))
-    kept = F.when(F.col("_site").isNull(), _lines(F.col(text))).otherwise(kept)
-    out = joined.withColumn("_kept", kept)
-    count = F.coalesce(F.size(_lines(F.col(text))) - F.size("_kept"), F.lit(0))
-    columns = [F.array_join("_kept", "\n").alias(c) if c == text else F.col(c) for c in docs.columns]
-    return out.select(*columns, *([count.alias(dropped)] if dropped else []))
+    common = frequent_lines(docs, host=host, text=text, ratio=ratio, least_pages=least_pages)
+    # Stored first, so that the join knows how small they are and leaves the texts where they are.
+    common = write_table(common.withColumnRenamed("host", "site"), fresh_dir(docs.sparkSession, "frequent-lines"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _host(host).alias("site")).join(common, "site", "left")
+    body = F.col("row")[text]
+    kept = F.filter(_lines(body), lambda line: (F.trim(line) == "") | ~F.array_contains("lines", F.xxhash64(line)))
+    rows = rows.select("row", F.when(F.col("lines").isNull(), _lines(body)).otherwise(kept).alias("kept"))
+    count = F.coalesce(F.size(_lines(body)) - F.size("kept"), F.lit(0))
+    columns = [F.array_join("kept", "\n").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    return rows.select(*columns, *([count.alias(dropped)] if dropped else []))

@@ -26,9 +26,9 @@ CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|creden
 ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
 GUESSES = 9.0  # powers of ten from which a value counts as a secret
 LONGEST_WORD = 16
+LONGEST_PATTERN = 64  # characters of a keyboard walk or repeat; longer ones are several
 
 _NEXT = {a + b for row in ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
-_REPEAT = re.compile(r"(.{1,4}?)\1{2,}", re.DOTALL)
 _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 _SEGMENT = math.log10(2)  # what each further segment multiplies the guesses by
 
@@ -48,17 +48,21 @@ def _characters(value: str) -> float:
 
 
 def _patterns(value: str) -> Iterator[tuple[int, int, float]]:
-    """Start, end and cost of the dates, repeats and walks in a value."""
-    for m in _DATE.finditer(value):
-        yield m.start(), m.end(), math.log10(200 if m.end() - m.start() == 4 else 200 * 365)
-    for m in _REPEAT.finditer(value):
-        yield m.start(), m.end(), _characters(m[1]) + math.log10((m.end() - m.start()) / len(m[1]))
-    low, start = value.lower(), 0
-    for i in range(1, len(low) + 1):
-        if i == len(low) or low[i - 1 : i + 1] not in _NEXT:
-            if i - start >= 3:
-                yield start, i, math.log10(2 * sum(map(len, ROWS))) + math.log10(i - start)
-            start = i
+    """Start, end and cost of every date, repeat and keyboard walk in a value, those inside longer ones too."""
+    for start in range(len(value)):
+        for size in (4, 8, 10):
+            if _DATE.fullmatch(value, start, start + size) and start + size <= len(value):
+                yield start, start + size, math.log10(200 if size == 4 else 200 * 365)
+    low, walked = value.lower(), 1
+    same = [0] * 5  # for every unit, how many characters up to here equal the one a unit before
+    for end in range(1, len(value) + 1):
+        walked = walked + 1 if low[max(0, end - 2) : end] in _NEXT else 1
+        for size in range(3, min(walked, LONGEST_PATTERN) + 1):
+            yield end - size, end, math.log10(2 * sum(map(len, ROWS))) + math.log10(size)
+        for unit in range(1, 5):
+            same[unit] = same[unit] + 1 if end > unit and value[end - 1] == value[end - 1 - unit] else 0
+            for size in range(3 * unit, min(same[unit] + unit, LONGEST_PATTERN) + 1, unit):
+                yield end - size, end, _characters(value[end - unit : end]) + math.log10(size / unit)
 
 
 def guess_cost(value: str, ranks: dict[str, int]) -> float:

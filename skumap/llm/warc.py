@@ -75,6 +75,16 @@ def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url
     rows.select(record).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+def _differs(body: bytes, digest: str) -> bool:
+    """Whether a payload contradicts its digest, written in base32 or hexadecimal; unknown algorithms don't count."""
+    name, _, value = digest.rpartition(":")
+    name = (name or "sha1").lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    found = hashlib.new(name, body)
+    return value.upper().rstrip("=") not in (base64.b32encode(found.digest()).decode().rstrip("="), found.hexdigest().upper())
+
+
 def _record(data: bytes, start: int) -> tuple[dict | None, int, str]:
     """The record at ``start`` and its end, or none and the check that failed."""
     if not data.startswith(b"WARC/1.", start):
@@ -99,7 +109,7 @@ def _record(data: bytes, start: int) -> tuple[dict | None, int, str]:
     else:
         size = len(body)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    if kind != "revisit" and digest and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest:
+    if kind != "revisit" and digest and _differs(body, digest):
         return None, start, "payload differs from its digest"
     return {
         "record_type": kind, "record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"),

@@ -18,7 +18,7 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 _PIECE = 1 << 20  # bytes hashed at a time
-_SLICE = 4 << 20  # bytes of text handled at a time
+_SLICE = 1 << 19  # bytes of text handled at a time; what is derived from them takes up to a hundred times as many
 _BASE = 0x9E3779B97F4A7C13  # odd, so powers of it can be inverted modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)

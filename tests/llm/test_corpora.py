@@ -101,6 +101,21 @@ def test_frequent_lines(spark):
     assert got[99].text is None and got[100].text == "menu" and got[101].text == "" and got[200].text == "copied\nwhole"
 
 
+def test_frequent_lines_equal_brute_force(spark):
+    lines = [f"line {i}" for i in range(12)]
+    rows = [(i, None if i == 7 else "\n".join(RNG.choice(lines, RNG.integers(0, 9))), f"s{i % 4}", "x") for i in range(120)]
+    rows += [(200 + i, "menu\n" * 9 + f"own {i}", "s9", "x") for i in range(30)]  # mostly boilerplate
+    pages = defaultdict(set)
+    for _, text, site, _ in rows:
+        pages[site].add(text)
+    expected = {}
+    for i, text, site, _ in rows:
+        share = lambda line: sum(line in (t or "").split("\n") for t in pages[site]) / len(pages[site])
+        expected[i] = text and "\n".join(line for line in text.split("\n") if not line or share(line) <= 0.4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, site string")
+    assert {r.doc_id: r.text for r in line_frequency.drop_frequent_lines(docs).collect()} == expected
+
+
 def test_near_copies_keep_their_text(spark):
     copied = [prose(12) for _ in range(20)]
     texts = ["\n".join(" ".join(w) for w in [["menu"], *copied[:i % 20], edited(copied[i % 20], 1), *copied[i % 20 + 1 :]]) for i in range(100)]
@@ -140,6 +155,15 @@ def test_records_behind_damage_are_recovered(packed):
     assert list(warc.salvage(b"")) == [] and [r["end"] for r in warc.salvage(b"noise")] == [5]
 
 
+def test_digests_of_any_algorithm_are_accepted():
+    body = b"made up"
+    known = {name: hashlib.new(name, body) for name in ("md5", "sha1", "sha256")}
+    digests = [f"{n}:{d.hexdigest()}" for n, d in known.items()] + [f"{n}:{base64.b32encode(d.digest()).decode()}" for n, d in known.items()] + ["own:123"]
+    record = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: {}\r\nContent-Length: 7\r\n\r\nmade up\r\n\r\n"
+    assert [r.get("gap") for r in warc.salvage("".join(map(record.format, digests)).encode())] == [None] * 7
+    assert [r["gap"] for r in warc.salvage(record.format("md5:" + "0" * 32).encode())] == ["payload differs from its digest"]
+
+
 def test_members_of_several_records_are_read_whole():
     def record(body):
         return f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
