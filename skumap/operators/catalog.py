@@ -92,6 +92,25 @@ def upsert(old: CatalogState | None, listings: DataFrame, path: str) -> CatalogS
     return save_state(merge_states(old, batch_state(listings)), path)
 
 
+def add_to_store(listings: DataFrame, root: str) -> None:
+    """Merge a batch of listing lines into the standing catalog at ``root``.
+
+    The batch is reduced to its own sightings and latest lines, and those are added
+    to what is stored; nothing stored is read or rewritten, so a merge costs what the
+    batch does. As all reductions are ``min`` and ``max``, adding a batch again, also after
+    a failure half-way, changes nothing.
+    """
+    state = batch_state(listings)
+    state.sightings.write.mode("append").parquet(f"{root}/sightings")
+    state.current.write.mode("append").parquet(f"{root}/current")
+
+
+def read_store(spark: SparkSession, root: str) -> CatalogState:
+    """The standing catalog at ``root``, all its batches merged. Save it at a new place with
+    :func:`save_state` from time to time, which leaves one row per key."""
+    return merge_states(None, load_state(spark, root))
+
+
 def catalog_table(state: CatalogState) -> DataFrame:
     """One row per product: latest listing plus first/last sighting and the
     number of uploads holding it."""

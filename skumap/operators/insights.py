@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from skumap.functions.paths import path_level, split_tagged_path
 from skumap.functions.prices import parse_price, price_band, round_money
+from skumap.operators.cleaning import check_columns
 
 L1, L2, L3 = "cat_level_1", "cat_level_2", "cat_level_3"
 PRICE = "actual_price"
@@ -33,16 +34,15 @@ EXPORT_COLUMNS = ("run_id", "product_id", "product_name", PRICE, "predicted_clie
 PRICE_BANDS = ("Value", "Mid-Range", "Premium")
 
 
-def export_levels(df: DataFrame, path_col: str = "predicted_clienta_category") -> DataFrame:
-    """Split the predicted path into three levels and re-parse the price.
+def path_levels(df: DataFrame, path_col: str = "predicted_clienta_category") -> DataFrame:
+    """Split the predicted path into three levels.
 
     Level 3 keeps any deeper remainder; absent levels 2 and 3 are ``N/A``; a
-    null path has a null level 1. No row is dropped.
+    null path has a null level 1. A missing path column is an error.
     """
-    parts = split_tagged_path(path_col)
+    parts = split_tagged_path(check_columns(df, [path_col])[path_col])
     return df.withColumns(
         {
-            PRICE: parse_price(PRICE),
             L1: path_level(parts, 0),
             L2: F.coalesce(path_level(parts, 1), F.lit(ABSENT_LEVEL)),
             L3: F.coalesce(path_level(parts, 2), F.lit(ABSENT_LEVEL)),
@@ -50,6 +50,11 @@ def export_levels(df: DataFrame, path_col: str = "predicted_clienta_category") -
     )
 
 
+def export_levels(df: DataFrame, path_col: str = "predicted_clienta_category") -> DataFrame:
+    """An export with its path split into levels and its price text parsed again. No row is dropped."""
+    return path_levels(df.withColumn(PRICE, parse_price(PRICE)), path_col)
+
+
 def read_tagged_export(df: DataFrame) -> DataFrame:
     return export_levels(df).select(*EXPORT_COLUMNS)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skumap.functions.paths import path_depth, path_level, split_label_path
@@ -23,27 +23,38 @@ NO_LABEL = "None"
 
 @dataclass(frozen=True)
 class HeadSpec:
-    """One classifier head: its label column, the heads feeding it, and the
-    least rows a class needs to be kept."""
+    """One classifier head: its label column, the heads feeding it, the least rows
+    a class needs to be kept, and whether scoring can do without the head."""
 
     name: str
     parents: tuple[str, ...] = ()
     min_count: int = 2
+    optional: bool = False
 
 
 # The five heads: three chained client A levels and two flat client B labels.
 HEADS = (
     HeadSpec("clienta_level_1"),
     HeadSpec("clienta_level_2", ("clienta_level_1",)),
-    HeadSpec("clienta_level_3", ("clienta_level_1", "clienta_level_2")),
+    HeadSpec("clienta_level_3", ("clienta_level_1", "clienta_level_2"), optional=True),
     HeadSpec("clientb_department"),
     HeadSpec("clientb_price_tier", min_count=1),
 )
 HEAD_NAMES = tuple(h.name for h in HEADS)
 
 
+def labelled_corpus(labelled: DataFrame, labels: dict[str, Column]) -> DataFrame:
+    """Labelled rows with a parsed price, the combined text and one column per head with its label."""
+    return (
+        labelled.withColumn("actual_price", parse_price("actual_price"))
+        .where(F.col("actual_price").isNotNull())
+        .withColumn("combined_text", combined_text("product_name", "about_product"))
+        .withColumns({k: F.coalesce(v, F.lit(NO_LABEL)) for k, v in labels.items()})
+    )
+
+
 def training_corpus(labelled: DataFrame) -> DataFrame:
-    """Labelled rows with a parsed price, the combined text and the five labels."""
+    """The corpus of clients A and B: three levels of the path, the department and the tier."""
     parts = split_label_path("client_a_category")
     labels = {
         "clienta_level_1": path_level(parts, 0),
@@ -52,12 +63,7 @@ def training_corpus(labelled: DataFrame) -> DataFrame:
         "clientb_department": F.col("client_b_department"),
         "clientb_price_tier": F.col("client_b_price_tier"),
     }
-    return (
-        labelled.withColumn("actual_price", parse_price("actual_price"))
-        .where(F.col("actual_price").isNotNull())
-        .withColumn("combined_text", combined_text("product_name", "about_product"))
-        .withColumns({k: F.coalesce(v, F.lit(NO_LABEL)) for k, v in labels.items()})
-    )
+    return labelled_corpus(labelled, labels)
 
 
 def head_rows(corpus: DataFrame, head: HeadSpec) -> DataFrame:
@@ -103,7 +109,7 @@ def label_conflicts(labelled: DataFrame) -> DataFrame:
     Distinct values are counted with null as a value of its own (a struct
     wrapping a null is itself not null).
     """
-    def distinct(c: str) -> F.Column:
+    def distinct(c: str) -> Column:
         return F.count_distinct(F.struct(F.col(c)))
 
     return (

@@ -244,8 +244,8 @@ def tag_by_guide_rules(df: DataFrame, price_col: str = "actual_price", name_col:
 # ---------------------------------------------------------------------------
 
 
-def rules_from_table(rules: DataFrame) -> dict[tuple[str, str], RuleSet]:
-    """Read the active rules of a ``tag_rules`` table into rule sets.
+def rules_from_table(rules: DataFrame, inactive: bool = False) -> dict[tuple[str, str], RuleSet]:
+    """Read the active rules of a ``tag_rules`` table, and the inactive ones if asked for, into rule sets.
 
     The rule table is configuration of a few rows per client, so it is read to
     the driver once and compiled into expressions. Rules are ordered by
@@ -253,7 +253,7 @@ def rules_from_table(rules: DataFrame) -> dict[tuple[str, str], RuleSet]:
     matched field is, and are otherwise kept as written.
     """
     rows = (
-        rules.where(F.col("active"))
+        rules.where(F.col("active") | F.lit(inactive))
         .select(
             "client_code",
             "target",
@@ -344,3 +344,33 @@ def tag_by_rule_table(
         F.col("t.match.label").alias("label"),
         F.col("t.match.rule_id").alias("rule_id"),
     )
+
+
+def rule_effects(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each rule of a ``tag_rules`` table contributes, inactive rules as if they were switched on.
+
+    A rule's rivals are the other active rules of its client and target. ``matched_rows`` are the listings
+    it matches, ``deciding_rows`` those of them that no rival before it (by priority, then rule id) matches,
+    and ``sole_rows`` those that no rival matches at all. Listings are first counted by the
+    set of rules they match, of which there are few, so what is worked out per rule doesn't grow with the data.
+    """
+    active = {r.rule_id for r in rules.where("active").select("rule_id").collect()}
+    work, texts, price = rule_inputs(df)
+
+    def matches(rule_set: RuleSet) -> Column:
+        entry = lambda r: F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.rule_id in active).alias("active"))
+        return F.filter(F.array(*[F.when(r.condition(texts, price), entry(r)) for r in rule_set.rules]), lambda m: m.isNotNull())
+
+    tested = [matches(rule_set) for rule_set in rules_from_table(rules, inactive=True).values()]
+    counted = rules.select("rule_id", "client_code", "target", "label", "active")
+    if not tested:
+        return counted.select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("matched_rows", "deciding_rows", "sole_rows")])
+    together = work.select(F.explode(F.array(*tested)).alias("matched")).where(F.size("matched") > 0).groupBy("matched").agg(F.count(F.lit(1)).alias("rows"))
+    each = together.select("matched", "rows", F.posexplode("matched").alias("place", "rule"))
+    rivals = lambda found: F.size(F.filter(found, lambda m: m["active"] & (m["rule_id"] != F.col("rule.rule_id"))))
+    effects = each.groupBy(F.col("rule.rule_id").alias("rule_id")).agg(
+        F.sum("rows").alias("matched_rows"),
+        F.sum(F.when(rivals(F.slice("matched", 1, F.col("place"))) == 0, F.col("rows"))).alias("deciding_rows"),
+        F.sum(F.when(rivals(F.col("matched")) == 0, F.col("rows"))).alias("sole_rows"),
+    )
+    return counted.join(effects, "rule_id", "left").fillna(0, ["matched_rows", "deciding_rows", "sole_rows"])

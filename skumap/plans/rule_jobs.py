@@ -178,6 +178,11 @@ FROM rule_table GROUP BY client_code, target, label
 """
 
 
+def rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored rule, the listings it matches, those it decides, and those only it can tag."""
+    return rules.rule_effects(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "tag_rules"))
+
+
 # Fixed-rule clients and the labels they receive: client A the path, client B
 # the department and the tier.
 FIXED_CLIENT_TARGETS = {

@@ -1,6 +1,7 @@
-"""Streaming rule tagging, per-upload coverage counts and head scoring.
+"""Streaming rule tagging, per-upload coverage counts, head scoring and catalog merges.
 
-Re-delivered lines are identical copies sharing (upload_id, line_no), and a
+Catalog files arrive as CSV, one per upload, and are taken whole. Where single lines
+arrive instead, re-delivered lines are identical copies sharing (upload_id, line_no), and a
 copy may come arbitrarily late, so de-duplication keeps the keys it has seen
 in the state store with no watermark; the state is one small key per line,
 spread over the shuffle partitions of the stateful operator.
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skumap.functions.prices import parse_price
-from skumap.functions.text import combined_text
-from skumap.operators import models
-from skumap.operators.cleaning import LINE_KEY, accepted_file
+from skumap.operators import catalog, models
+from skumap.operators.cleaning import LINE_KEY, clean_listings
 from skumap.operators.rules import rule_output, tag_by_rules
 from skumap.plans.model_jobs import SCORE_COLUMNS
+from skumap.sources.csv_io import stream_csv
+from skumap.sources.run_store import read_runs, store_runs
 from skumap.sources.schemas import RAW_LISTINGS_SCHEMA
 
 
@@ -83,39 +84,48 @@ def read_upload_coverage(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
-def start_arrival_scoring(
-    lines: DataFrame,
-    uploads: DataFrame,
-    heads: dict[str, models.FittedHead],
-    sink_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Score each arriving priced line of an accepted ``.csv`` upload once and
-    store it under run_id = upload_id.
-
-    Lines of uploads whose file name does not end with ``.csv`` are refused
-    (a stream-static join with the uploads table), unpriced lines are not
-    scored, and the remaining lines are de-duplicated before the heads run,
-    so each (upload_id, line_no) is scored and stored once. Rows land in
-    ``run_id=<id>`` partitions of an exactly-once file sink.
+def catalog_files(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the listing lines of catalog files arriving under ``source_dir``, one CSV file per upload."""
+    return stream_csv(spark, source_dir, RAW_LISTINGS_SCHEMA, files_per_batch)
+
+
+def start_catalog_merge(files: DataFrame, catalog_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Merge arriving catalog files into the standing catalog at ``catalog_dir``.
+
+    A batch that is repeated after a stop merges again, which changes nothing.
     """
-    accepted = uploads.where(accepted_file("file_name")).select("upload_id")
-    priced = (
-        lines.join(accepted, "upload_id", "left_semi")
-        .withColumn("actual_price", parse_price("actual_price"))
-        .where(F.col("actual_price").isNotNull())
-        .dropDuplicates(list(LINE_KEY))
-        .withColumn("combined_text", combined_text("product_name", "about_product"))
-    )
-    scored = models.predict(priced, heads).select(*SCORE_COLUMNS).withColumnRenamed("upload_id", "run_id")
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", sink_dir).partitionBy("run_id")
-    return _start(writer, checkpoint_dir, available_now)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        catalog.add_to_store(batch, catalog_dir)
+        batch.unpersist()
+
+    return _start(files.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
+
+
+def start_arrival_scoring(files: DataFrame, heads: dict[str, models.FittedHead], sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Score the priced lines of each arriving catalog file and store them under run_id = upload_id.
+
+    A file comes whole in one batch, so its repeated lines are dropped there and no state
+    has to remember them. Storing replaces exactly the runs of the batch: a repeated
+    batch, or a file that arrives again however late, leaves each line stored once.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = clean_listings(batch.dropDuplicates(list(LINE_KEY)))
+        scored = models.predict(lines, models.require_heads(heads)).select(*SCORE_COLUMNS)
+        store_runs(scored.withColumnRenamed("upload_id", "run_id"), sink_dir)
+
+    return _start(files.writeStream.foreachBatch(store), checkpoint_dir, available_now)
+
+
+SCORED_RUN_SCHEMA = (
+    "line_no int, product_name string, actual_price double, predicted_clienta_category string, "
+    "predicted_clientb_department string, predicted_clientb_price_tier string, run_id bigint"
+)
 
 
 def read_arrival_scoring(spark: SparkSession, sink_dir: str, run_ids=None) -> DataFrame:
     """Stored scored rows, all runs or only ``run_ids`` (a partition-pruned read)."""
-    df = spark.read.parquet(sink_dir).withColumn("run_id", F.col("run_id").cast("bigint"))
-    if run_ids is not None:
-        df = df.where(F.col("run_id").isin(list(run_ids)))
-    return df.select("run_id", *[c for c in SCORE_COLUMNS if c != "upload_id"])
+    columns = [c for c in SCORE_COLUMNS if c != "upload_id"]
+    return read_runs(spark, sink_dir, columns, run_ids, schema=SCORED_RUN_SCHEMA)
