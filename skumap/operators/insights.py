@@ -9,9 +9,8 @@ whole catalog and each tagging run separately.
 Scale notes. All product-level work is a single aggregation whose partial
 stage runs map-side, so a category holding a large share of rows (one holds
 two fifths in practice) collapses to one partial row per task before the
-shuffle. Exact medians and quartiles use Spark's ``percentile``, whose buffer
-counts distinct values, so a hot group costs its distinct prices, not its
-rows. Windows (ranks, shares) only ever sort category-level aggregates.
+shuffle. Exact medians and quartiles come from counts of price bands first
+(:mod:`skumap.operators.quantiles`), so no task holds all prices of a hot group. Windows (ranks, shares) only ever sort category-level aggregates.
 Broadcasts are used only for top-k category lists and the density grid,
 whose sizes are bounded by ``k`` and ``k * points``.
 """
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from skumap.functions.paths import path_level, split_tagged_path
 from skumap.functions.prices import parse_price, price_band, round_money
 from skumap.operators.cleaning import check_columns
+from skumap.operators.quantiles import exact_quantiles
 
 L1, L2, L3 = "cat_level_1", "cat_level_2", "cat_level_3"
 PRICE = "actual_price"
@@ -114,11 +114,11 @@ def price_stats(df: DataFrame, keys=()) -> DataFrame:
     """Mean, exact median, min, max (rounded to paise) and count of prices."""
     stats = categorised(df).groupBy(*keys, L1).agg(
         F.avg(PRICE).alias("mean_price"),
-        F.median(PRICE).alias("median_price"),
         F.min(PRICE).alias("min_price"),
         F.max(PRICE).alias("max_price"),
         F.count(PRICE).alias("price_count"),
     )
+    stats = _with_price_quantiles(stats, _price_counts(df, keys), [*keys, L1], {"median_price": 0.5})
     return stats.select(
         *keys,
         L1,
@@ -127,6 +127,15 @@ def price_stats(df: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def _price_counts(df: DataFrame, keys=()) -> DataFrame:
+    return categorised(df).groupBy(*keys, L1, PRICE).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _with_price_quantiles(stats: DataFrame, counts: DataFrame, group: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Add exact quantiles of the prices in ``counts`` (rows ``__n`` per price) to one row per group."""
+    return stats.join(exact_quantiles(counts, group, PRICE, "__n", quantiles), group, "left")
+
+
 def category_counts(df: DataFrame, keys=()) -> DataFrame:
     return categorised(df).groupBy(*keys, L1).agg(F.count(F.lit(1)).alias("product_count"))
 
@@ -198,9 +207,10 @@ def price_positioning(df: DataFrame) -> DataFrame:
     stats = (
         categorised(df)
         .groupBy(L1)
-        .agg(F.avg(PRICE).alias("mean_price"), F.median(PRICE).alias("median_price"), F.count(PRICE).alias("n"))
+        .agg(F.avg(PRICE).alias("mean_price"), F.count(PRICE).alias("n"))
         .where(F.col("n") > 0)
     )
+    stats = _with_price_quantiles(stats, _price_counts(df), [L1], {"median_price": 0.5})
     positioned = stats.select(
         L1,
         "mean_price",
@@ -278,14 +288,8 @@ def tagged_preview(df: DataFrame, n: int = 5) -> DataFrame:
 def price_quartiles(df: DataFrame, k: int = 5) -> DataFrame:
     """Exact linear-interpolation quartiles for the ``k`` largest categories."""
     top = largest_categories(df, k).select(L1, F.col("rank").alias("category_rank"))
-    q = F.percentile(PRICE, [0.25, 0.5, 0.75])
-    return (
-        categorised(df)
-        .join(F.broadcast(top), L1)
-        .groupBy(L1, "category_rank")
-        .agg(q.alias("__q"))
-        .select(L1, "category_rank", *[F.col("__q")[i].alias(f"q{i + 1}") for i in range(3)])
-    )
+    counts = _price_counts(df).join(F.broadcast(top), L1, "left_semi")
+    return _with_price_quantiles(top, counts, [L1], {"q1": 0.25, "q2": 0.5, "q3": 0.75})
 
 
 def price_quartiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -355,7 +359,6 @@ def _weighted_price_stats(base: DataFrame, group: list[str]) -> DataFrame:
     priced_n = F.when(F.col(PRICE).isNotNull(), F.col("__n"))
     return base.groupBy(*group).agg(
         (F.sum(F.col(PRICE) * F.col("__n")) / F.sum(priced_n)).alias("avg_price"),
-        F.percentile(PRICE, F.lit(0.5), F.col("__n")).alias("median_price"),
         F.min(PRICE).alias("min_price"),
         F.max(PRICE).alias("max_price"),
         F.coalesce(F.sum(priced_n), F.lit(0)).cast("bigint").alias("price_count"),
@@ -373,7 +376,7 @@ def report_facts(df: DataFrame, keys=()) -> DataFrame:
     the parts plus once for the row total.
     """
     base = segment_prices(df, keys)
-    categories = _weighted_price_stats(base, [*keys, L1])
+    categories = _with_price_quantiles(_weighted_price_stats(base, [*keys, L1]), base, [*keys, L1], {"median_price": 0.5})
     segments = _weighted_price_stats(base, [*keys, L1, L2]).select(
         *keys, L1, L2, "avg_price", F.col("named_count").alias("product_count")
     )

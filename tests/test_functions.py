@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +160,17 @@ def test_restoring_a_run_replaces_only_it(spark, data_root):
     run_store.store_runs(tagged.where(F.col("run_id") == one), root)
     assert_same_rows(run_store.read_runs(spark, root, tagged.columns), expected)
     assert_same_rows(run_store.read_runs(spark, root, tagged.columns, [one]), expected[expected.run_id == one])
+
+
+def test_exact_quantiles_equal_numpy(spark):
+    from skumap.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(3)  # made-up prices, some of them repeated, negative, huge or a hair apart
+    groups = {"a": rng.integers(-50, 5000, 400) / 4, "b": [7.0], "c": [1.0, 1.0, 2.0, 1e12], "d": 1999 + rng.random(300) / 1e6, "e": [-3.5, 0.0]}
+    rows = [(k, float(v), 1) for k, values in groups.items() for v in values] + [("f", None, 3), ("a", None, 1)]
+    names = {"low": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "high": 1.0}
+    got = exact_quantiles(spark.createDataFrame(rows, "k string, v double, n long"), ["k"], "v", "n", names)
+    found = {r.k: [r[n] for n in names] for r in got.collect()}
+    assert found.keys() == groups.keys()
+    for k, values in groups.items():
+        assert np.allclose(found[k], np.quantile(values, list(names.values())), rtol=1e-12)
