@@ -44,6 +44,15 @@ def parse_price(col) -> Column:
     return F.when(text.rlike(PRICE_PATTERN), text.try_cast("double"))
 
 
+def parse_price_decimal(col) -> Column:
+    """The price that :func:`parse_price` accepts, taken from its text as an exact decimal.
+
+    It has nine decimals, further ones are rounded half away from zero. Null when more than 29
+    digits precede the point. Sums of such prices are exact, whatever their order.
+    """
+    return F.when(parse_price(col).isNotNull(), price_text(col).try_cast("decimal(38,9)"))
+
+
 def price_band(price) -> Column:
     """Client B tier of a parsed price; null stays null."""
     p = as_column(price)

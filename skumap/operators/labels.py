@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skumap.functions.paths import path_depth, path_level, split_label_path
 from skumap.functions.prices import parse_price
 from skumap.functions.text import combined_text
-from skumap.operators.rules import NEEDS_MODEL, PRODUCTION_RULES, apply_rule_sets
+from skumap.operators.rules import GUIDE_RULES, NEEDS_MODEL, PRODUCTION_RULES, apply_rule_sets
 
 NO_LABEL = "None"
 
@@ -157,3 +157,25 @@ def rule_precision(labelled: DataFrame) -> DataFrame:
         )
         .withColumn("precision", F.when(F.col("labelled_rows") > 0, F.col("matching_rows") / F.col("labelled_rows")))
     )
+
+
+def guide_departures(labelled: DataFrame) -> DataFrame:
+    """Hand-given labels that depart from the written tagging guide, one row per labelling and target.
+
+    ``departure`` says how: the label is ``missing``, differs in ``spelling`` (letter case and white space) only, or is ``different``.
+    Where the guide has no label nothing is listed.
+    """
+    tagged = apply_rule_sets(labelled, GUIDE_RULES)
+    pairs = F.array(
+        *[F.struct(F.lit(t).alias("target"), F.col(given).alias("given_label"), F.col(rule.replace("rule_based", "guide")).alias("guide_label")) for t, rule, given in RULE_TARGETS]
+    )
+    plain = lambda c: F.lower(F.translate(c, " \t\r\n", ""))
+    departure = (
+        F.when(F.col("given_label").isNull(), "missing").when(plain("given_label") == plain("guide_label"), "spelling").otherwise("different")
+    )
+    departs = (F.col("guide_label") != NEEDS_MODEL) & ~F.col("given_label").eqNullSafe(F.col("guide_label"))
+    return (
+        tagged.select("product_id", "labelled_at", "annotator", "notes", F.inline(pairs))
+        .where(departs)
+        .select("product_id", "labelled_at", "annotator", "target", "given_label", "guide_label", departure.alias("departure"), "notes")
+    )

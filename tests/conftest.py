@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -57,6 +59,8 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, Decimal):  # DuckDB hands decimals over as floats
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -69,6 +73,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if type(v) is date:  # DuckDB hands dates over as timestamps
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if v is pd.NaT:
