@@ -26,10 +26,6 @@ def check_columns(df: DataFrame, required) -> DataFrame:
     return df
 
 
-def with_parsed_price(df: DataFrame, price_col: str = "actual_price", out: str = "parsed_price") -> DataFrame:
-    return df.withColumn(out, parse_price(price_col))
-
-
 def clean_listings(df: DataFrame, keep: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
     """Replace the price by its parsed value, drop unpriced rows, add the text field.
 

@@ -1,9 +1,6 @@
 """Declared schemas of the service's tables."""
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -28,32 +25,3 @@ RAW_LISTINGS_SCHEMA = StructType(
         StructField("ingested_at", TimestampType()),
     ]
 )
-
-UPLOADS_SCHEMA = StructType(
-    [
-        StructField("upload_id", LongType()),
-        StructField("client_code", StringType()),
-        StructField("file_name", StringType()),
-        StructField("uploaded_at", TimestampType()),
-        StructField("uploaded_by", StringType()),
-    ]
-)
-
-TAG_RULES_SCHEMA = StructType(
-    [
-        StructField("rule_id", LongType()),
-        StructField("client_code", StringType()),
-        StructField("target", StringType()),
-        StructField("match_field", StringType()),
-        StructField("priority", IntegerType()),
-        StructField("label", StringType()),
-        StructField("all_terms", ArrayType(StringType())),
-        StructField("any_terms", ArrayType(StringType())),
-        StructField("price_min", DoubleType()),
-        StructField("price_max", DoubleType()),
-        StructField("min_inclusive", BooleanType()),
-        StructField("max_inclusive", BooleanType()),
-        StructField("terms_or_price", BooleanType()),
-        StructField("active", BooleanType()),
-    ]
-)

@@ -47,6 +47,13 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/skumap/{job}/{uuid.uuid4().hex}"
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders directly under ``path``; none when it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at a new path and return the stored table.
 
