@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skumap.operators import rules
 from skumap.operators.cleaning import accepted_file
+from skumap.operators.rule_index import tag_by_own_rules
 from skumap.operators.rules import NEEDS_MODEL, rule_output, rules_from_table, tag_by_rules
 from skumap.plans.sql_parts import GUIDE_LABELS_SQL, RULE_LABELS_SQL, TAGGED_LISTINGS_SQL, parsed_price_sql
 from skumap.sources import csv_io, run_store
@@ -194,36 +195,19 @@ FIXED_CLIENT_TARGETS = {
 def tag_by_upload_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each accepted upload's lines in its own client's taxonomy.
 
-    Clients A and B use the fixed rules; other clients use their stored rule
-    table. Every line carries its client's entries as an array that is
-    exploded once, so the job is one scan, one join with uploads and no union.
+    Clients A and B use the fixed rules, all others their stored rules, which
+    are looked up in an index, however many clients there are.
     """
     uploads = read_table(spark, data_dir, "uploads").where(accepted_file("file_name")).select("upload_id", "client_code")
     raw = read_table(spark, data_dir, "raw_listings").join(uploads, "upload_id")
-    rule_sets = rules_from_table(read_table(spark, data_dir, "tag_rules"))
-    tagged, texts, price = rules.rule_inputs(tag_by_rules(raw))
-    entry_type = "array<struct<target:string,label:string>>"
-
-    def entry(target: str, label) -> F.Column:
-        return F.struct(F.lit(target).alias("target"), label.alias("label"))
-
     client = F.col("client_code")
-    entries = None
+    entries = F.lit(None)
     for code, targets in FIXED_CLIENT_TARGETS.items():
-        arr = F.array(*[entry(t, F.col(c)) for t, c in targets])
-        entries = F.when(client == code, arr) if entries is None else entries.when(client == code, arr)
-    by_client: dict[str, list] = {}
-    for (code, target), rs in sorted(rule_sets.items()):
-        if code in FIXED_CLIENT_TARGETS:
-            continue
-        by_client.setdefault(code, []).append(entry(target, rules.rule_label(rs, texts, price)))
-    for code, items in by_client.items():
-        entries = entries.when(client == code, F.array(*items))
-    entries = entries.otherwise(F.array().cast(entry_type))
-    return (
-        tagged.select("upload_id", "line_no", "client_code", F.explode(entries).alias("e"))
-        .select("upload_id", "line_no", "client_code", F.col("e.target").alias("target"), F.col("e.label").alias("label"))
-    )
+        labels = F.array(*[F.struct(F.lit(t).alias("target"), F.col(c).alias("label")) for t, c in targets])
+        entries = F.when(client == code, labels).otherwise(entries)
+    fixed = tag_by_rules(raw.where(client.isin(*FIXED_CLIENT_TARGETS))).select("upload_id", "line_no", "client_code", F.inline(entries))
+    stored = tag_by_own_rules(raw.where(~client.isin(*FIXED_CLIENT_TARGETS)), read_table(spark, data_dir, "tag_rules"))
+    return fixed.unionByName(stored.drop("rule_id"))
 
 
 TAG_BY_UPLOAD_CLIENT_SQL = f"""
