@@ -43,3 +43,11 @@ def contains_any(folded, terms: Iterable[str]) -> Column:
     for term in terms:
         test = test | col.contains(term)
     return F.coalesce(test, F.lit(False))
+
+
+def letter_runs(col, size: int) -> Column:
+    """Distinct runs of ``size`` letters of a text; none for shorter and null texts."""
+    text = as_column(col)
+    last = F.length(text) - (size - 1)
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: text.substr(i, F.lit(size))))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skumap.functions.prices import parse_price
-from skumap.functions.text import fold_case
+from skumap.functions.text import fold_case, letter_runs
 from skumap.operators.rules import NEEDS_MODEL
 
 GRAM = 3
@@ -49,11 +49,8 @@ def index_rules(rules: DataFrame) -> DataFrame:
     return found.unionByName(misses, allowMissingColumns=True).withColumn("letters_of", F.when(F.col("letters") == "", "").otherwise(F.col("match_field")))
 
 
-def _letters(text: str) -> Column:
-    """Distinct letter triples of a text, each with the field it stands in."""
-    starts = F.when(F.length(text) >= GRAM, F.sequence(F.lit(1), F.length(text) - (GRAM - 1))).otherwise(F.array().cast("array<int>"))
-    triples = F.array_distinct(F.transform(starts, lambda i: F.col(text).substr(i, F.lit(GRAM))))
-    return F.transform(triples, lambda t: F.struct(F.lit(text).alias("letters_of"), t.alias("letters")))
+def _letters(field: str) -> Column:
+    return F.transform(letter_runs(field, GRAM), lambda run: F.struct(F.lit(field).alias("letters_of"), run.alias("letters")))
 
 
 def _holds() -> Column:

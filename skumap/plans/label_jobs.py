@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumap.operators import features, labels
-from skumap.plans.sql_parts import RULE_LABELS_SQL, parsed_price_sql
+from skumap.plans.sql_parts import RULE_LABELS_SQL, STOP_LIST_SQL, parsed_price_sql
 from skumap.sources.tables import read_table
 
 
@@ -113,10 +113,9 @@ FROM corpus, s
 
 # Token jobs restated in SQL: the same pattern over the lower-cased text, minus
 # the packaged stop list.
-_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in features.english_stop_words()) + "]"
 _TOKENS = f"""tok AS (
   SELECT product_id, labelled_at, row_number() OVER () AS rid,
-         [t FOR t IN regexp_extract_all(lower(combined_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') IF NOT list_contains({_STOP_LIST_SQL}, t)] AS tokens
+         [t FOR t IN regexp_extract_all(lower(combined_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') IF NOT list_contains({STOP_LIST_SQL}, t)] AS tokens
   FROM corpus)"""
 
 PRODUCT_TOKENS_SQL = f"WITH {_CORPUS}, {_TOKENS} SELECT product_id, labelled_at, tokens FROM tok"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from skumap.operators import rules
 from skumap.operators.cleaning import accepted_file
 from skumap.operators.rule_index import tag_by_own_rules
+from skumap.operators.rule_suggestions import suggested_terms
 from skumap.operators.rules import NEEDS_MODEL, rule_output, rules_from_table, tag_by_rules
-from skumap.plans.sql_parts import GUIDE_LABELS_SQL, RULE_LABELS_SQL, TAGGED_LISTINGS_SQL, parsed_price_sql
+from skumap.plans.sql_parts import GUIDE_LABELS_SQL, RULE_LABELS_SQL, STOP_LIST_SQL, TAGGED_LISTINGS_SQL, parsed_price_sql
 from skumap.sources import csv_io, run_store
 from skumap.sources.tables import fresh_dir, read_table, replace_catalog_table
 
@@ -184,6 +185,35 @@ def rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_effects(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "tag_rules"))
 
 
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that could become client A rules: they nearly always mean one path and reach listings no rule tags."""
+    missed = lambda name: tag_by_rules(read_table(spark, data_dir, name)).where(F.col("rule_based_clienta_category") == NEEDS_MODEL)
+    return suggested_terms(missed("labelled_listings"), missed("raw_listings"), "client_a_category")
+
+
+# The same by testing every term on every name.
+SUGGEST_RULES_SQL = f"""
+WITH evidence AS (
+  SELECT lower(product_name) AS name, client_a_category AS label
+  FROM (SELECT *, {RULE_LABELS_SQL} FROM (SELECT *, {parsed_price_sql('actual_price')} AS p FROM labelled_listings))
+  WHERE rule_based_clienta_category = 'Needs_ML_Prediction' AND client_a_category IS NOT NULL
+), missed AS (
+  SELECT lower(product_name) AS name
+  FROM (SELECT *, {RULE_LABELS_SQL} FROM (SELECT *, {parsed_price_sql('actual_price')} AS p FROM raw_listings))
+  WHERE rule_based_clienta_category = 'Needs_ML_Prediction'
+), terms AS (
+  SELECT DISTINCT term FROM (SELECT unnest(regexp_extract_all(name, '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM evidence)
+  WHERE NOT list_contains({STOP_LIST_SQL}, term)
+), counted AS (
+  SELECT term, label, count(*) AS n FROM terms JOIN evidence ON contains(name, term) GROUP BY ALL
+), judged AS (
+  SELECT term, arg_min(label, (-n, label)) AS label, CAST(sum(n) AS BIGINT) AS labelled_rows, max(n) AS matching_rows FROM counted GROUP BY term
+)
+SELECT *, matching_rows / labelled_rows AS precision, (SELECT count(*) FROM missed WHERE contains(name, term)) AS new_rows
+FROM judged WHERE labelled_rows >= 5 AND matching_rows / labelled_rows >= 0.9
+"""
+
+
 # Fixed-rule clients and the labels they receive: client A the path, client B
 # the department and the tier.
 FIXED_CLIENT_TARGETS = {

@@ -4,6 +4,10 @@ They restate the parsing and tagging rules in plain SQL, independently of the
 Spark code, so that tests can compare a job with a second implementation.
 """
 
+from skumap.operators.features import english_stop_words
+
+# The packaged stop list as a DuckDB list.
+STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
 
 def parsed_price_sql(col: str) -> str:
     """DuckDB expression: the parsed price of a text column, or NULL."""

@@ -1,6 +1,7 @@
 import random
 
 from skumap.operators.rule_index import tag_by_own_rules
+from skumap.operators.rule_suggestions import suggested_terms
 
 RULES = (
     "rule_id long, client_code string, target string, match_field string, priority int, label string, all_terms array<string>, any_terms array<string>, "
@@ -62,3 +63,15 @@ def test_no_rules_or_no_listings_give_no_rows(spark):
     line = (1, 1, "C", "USB Cable", None, "5")
     for lines, rules in (([], [rule]), ([line], []), ([line], [rule[:-1] + (False,)])):
         assert tag_by_own_rules(spark.createDataFrame(lines, LISTINGS), spark.createDataFrame(rules, RULES)).count() == 0
+
+
+def test_suggested_terms_count_hits_inside_words(spark):
+    names = ["Steel kettle"] * 6 + ["KETTLES for tea"] * 3 + ["kettle lamp", "fan", "fantasy tv", None]
+    labels = ["Kettles"] * 9 + ["Lamps", "Fans", "Books", "Kettles"]
+    labelled = spark.createDataFrame(list(zip(names, labels)) + [("kettle", None)], "product_name string, label string")
+    missed = spark.createDataFrame([("Tea Kettle",), ("Tea Kettle",), ("kettlebell",), ("tv",), (None,)], "product_name string")
+    get = lambda **limits: {r.term: tuple(r)[1:] for r in suggested_terms(labelled, missed, "label", **limits).collect()}
+    assert get() == {"kettle": ("Kettles", 10, 9, 0.9, 3), "steel": ("Kettles", 6, 6, 1.0, 0)}
+    few = get(least_rows=1, least_precision=0.5)
+    assert few["fan"] == ("Books", 2, 1, 0.5, 0) and few["tv"] == ("Books", 1, 1, 1.0, 1) and few["tea"] == ("Kettles", 3, 3, 1.0, 2)
+    assert suggested_terms(labelled.limit(0), missed, "label").count() == 0

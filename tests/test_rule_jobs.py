@@ -12,6 +12,7 @@ CASES = [
     (rule_jobs.rule_table_coverage, rule_jobs.RULE_TABLE_COVERAGE_SQL),
     (rule_jobs.tag_by_upload_client, rule_jobs.TAG_BY_UPLOAD_CLIENT_SQL),
     (rule_jobs.unmapped_for_models, rule_jobs.UNMAPPED_FOR_MODELS_SQL),
+    (rule_jobs.suggest_rules, rule_jobs.SUGGEST_RULES_SQL),
     (rule_jobs.store_run_results, rule_jobs.STORE_RUN_RESULTS_SQL),
     (rule_jobs.export_tagged_csv, rule_jobs.EXPORT_TAGGED_CSV_SQL),
 ]
