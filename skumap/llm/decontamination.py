@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skumap.llm.words import NOT_ALPHANUMERIC, Words, find_words, runs, slices
+from skumap.sources.tables import fresh_dir, write_table
 
 WINDOW = 13
 BLOCK_CHARS = 8_000_000
@@ -101,21 +103,25 @@ def benchmark_passages(
     (``item_ids``, sorted). Null and empty texts have no words. Items without an id
     or words are passed over; rows that repeat an id count as one item.
 
-    Search tables are sent to every task in blocks of about ``block_chars``
-    characters of items, so their memory doesn't grow with the benchmark.
+    Items are searched in blocks of about ``block_chars`` characters. With several blocks, only one is
+    held by the driver and the tasks at a time: what a block finds is stored under the hash of
+    the text, once for all copies, before the next is read.
     """
     items = items.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    found = []
-    for b in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == b).distinct()
-        found.append(_occurrences(docs[text], [tuple(r) for r in part.collect()], window))
+
+    def search(block: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct()
+        return _occurrences(docs[text], [tuple(r) for r in part.collect()], window)
+
     if blocks == 1:
-        return docs.withColumn(result, found[0])
-    names = [f"{result}_{b}" for b in range(blocks)]
-    together = docs.select("*", *[f.alias(n) for f, n in zip(found, names)])
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)[field] for n in names])))).alias(field) for field in ("hit_words", "item_ids")]
-    return together.withColumn(result, F.struct(F.col(names[0])["n_words"].alias("n_words"), *merged)).drop(*names)
+        return docs.withColumn(result, search(0))
+    key = f"{result}_text_hash"
+    hashed = F.sha2(F.coalesce(docs[text], F.lit("")).cast("binary"), 256).alias(key)
+    stored = [write_table(docs.select(hashed, search(b).alias("found")).dropDuplicates([key]), fresh_dir(docs.sparkSession, "benchmark-hits")) for b in range(blocks)]
+    merged = lambda field: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"found.{field}")))).alias(field)
+    found = reduce(DataFrame.union, stored).groupBy(key).agg(F.struct(F.max("found.n_words").alias("n_words"), merged("hit_words"), merged("item_ids")).alias(result))
+    return docs.select("*", hashed).join(found, key).drop(key)
 
 
 def is_contaminated(found: Column | str, share: int = 20) -> Column:
