@@ -6,6 +6,9 @@ Stages, in order: drop toxic documents, take out lines that a source repeats,
 keep one document of each group of near copies, drop documents contaminated
 with benchmark items, and turn the rest into tokens. Each stage reads what the
 one before it stored.
+
+Documents with a null or empty text pass every stage and have no tokens. Documents without a source
+count as one source. Rows that repeat an id are kept or dropped together. Empty tables give an empty result.
 """
 
 from __future__ import annotations
