@@ -130,3 +130,18 @@ def test_unseen_parent_encodes_to_zeros(spark):
     apply = spark.createDataFrame([("a",), ("b",), ("z",)], ["p"])
     vecs = {r.p: r.v.toArray().tolist() for r in encoder.transform(indexer.transform(apply)).collect()}
     assert vecs == {"a": [1.0, 0.0], "b": [0.0, 1.0], "z": [0.0, 0.0]}
+
+
+def test_heads_learn_from_a_bounded_share_of_each_class(spark):
+    # Made-up rows: a large class, a third of it copies of one row, and a small one.
+    rows = [(5.0, "usb cable", "Cables")] * 300 + [(float(i), f"cable number {i}", "Cables") for i in range(600)] + [(900.0 + i, f"kettle {i}", "Kettles") for i in range(20)]
+    corpus = spark.createDataFrame(rows, "actual_price double, combined_text string, kind string")
+    shared = corpus.withColumn("share", F.when(F.col("kind") == "Cables", 0.1).otherwise(1.0))
+    first, second = (sorted(models.thin_rows(df, "share").collect()) for df in (shared, shared.repartition(5)))
+    assert first == second and sum(r.kind == "Kettles" for r in first) == 20
+    assert first.count((5.0, "usb cable", "Cables")) in (30, 31) and 60 < sum(r.kind == "Cables" for r in first) < 130
+
+    heads = models.train_heads(corpus, models.ForestParams(num_trees=10, max_depth=5, max_rows=100), (models.HeadSpec("kind"),))
+    assert heads["kind"].training_rows == 920 and heads["kind"].classes == ["Cables", "Kettles"]
+    right = models.predict_heads(corpus, heads).where("pred_kind = kind").count()
+    assert right > 900
