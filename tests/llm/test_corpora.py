@@ -38,6 +38,13 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(41)}, 50: 50, 51: 50}
 
 
+def test_filters_do_not_compute_passages_twice(spark):
+    rows = spark.createDataFrame([("a", [1], [1], [(0, 0)])], "text string, own array<int>, other array<int>, matches array<struct<at:int,other_at:int>>")
+    for computed, filled in ((passages._signatures("text", 46, 80), "found.signatures"), (passages._stretches(46, 80), "found")):
+        plan = rows.select("text", computed.alias("found")).where(F.size(filled) > 0)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("size,similarity", [(3, 90), (5, 80)])
 def test_similar_texts_equal_brute_force(spark, size, similarity):
     base, texts = prose(150), [None, "", " ", "a", "A", "a b", "a b", "b a"]
