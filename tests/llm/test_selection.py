@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skumap.llm.hard_negatives import hard_negatives
 from skumap.llm.importance import importance_sample
 from skumap.llm.repeated_bytes import cut_repeated_bytes
+from skumap.sources.tables import child_names, shared_root
 
 RNG = np.random.default_rng(5)
 
@@ -84,3 +85,14 @@ def test_repeated_bytes(spark, least):
     got = {r[0]: (*r[1:4], bytes(r.kept)) for r in cut_repeated_bytes(docs, least=least).collect()}
     assert got == expected
     assert cut_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_repeated_bytes_leave_only_the_table_they_return_from(spark):
+    def stored():
+        folders = ("shared-suffixes", "suffixes", "suffix-zones", "suffix-marks", "open-stretches", "repeated-stretches")
+        return {name: len(child_names(spark, f"{shared_root(spark)}/skumap/{name}")) for name in folders}
+
+    before = stored()
+    docs = spark.createDataFrame([(1, "abc" * 30), (2, "abc" * 30 + "d")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in cut_repeated_bytes(docs).collect()} == {1: 0, 2: 90}
+    assert stored() == before | {"repeated-stretches": before["repeated-stretches"] + 1}

@@ -1,6 +1,7 @@
 """Edge cases of the column functions and small operators, on rows built here."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skumap.functions import parse_price, round_money, split_label_path, split_tagged_path
 from skumap.operators import insights, rules
 from skumap.sources import run_store
-from skumap.sources.tables import fresh_dir
+from skumap.sources.tables import WRITE_SETTINGS, Scratch, child_names, fresh_dir, write_table
 from skumap.plans import rule_jobs
 from tests.conftest import assert_same_rows, data_dirs
 
@@ -162,6 +163,28 @@ def test_restoring_a_run_replaces_only_it(spark, data_root):
     assert_same_rows(run_store.read_runs(spark, root, tagged.columns, [one]), expected[expected.run_id == one])
 
 
+def test_stored_tables_leave_no_shuffle_files_and_go_when_dropped(spark):
+    settings = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
+    scratch = Scratch(spark)
+    rows = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: sum(f.getName().startswith("shuffle_") for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(blocks.getAllFiles()))
+    before = shuffled()
+    table = scratch.store(rows, "scratch-test")
+    for _ in range(50):  # files go in the background
+        if shuffled() > before:
+            time.sleep(0.1)
+    assert shuffled() <= before and table.count() == 7
+    assert {name: spark.conf.get(name, None) for name in WRITE_SETTINGS} == settings
+    folder = table.inputFiles()[0].rsplit("/", 1)[0]
+    scratch.drop(table)
+    assert child_names(spark, folder) == []
+    kept = write_table(rows, fresh_dir(spark, "scratch-test"))
+    with pytest.raises(ValueError):
+        scratch.drop(kept)
+    assert kept.count() == 7
+
+
 def test_exact_quantiles_equal_numpy(spark):
     from skumap.operators.quantiles import exact_quantiles
 
