@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skumap.functions import parse_price, round_money, split_label_path, split_tagged_path
 from skumap.operators import insights, rules
-from skumap.sources import run_store
+from skumap.sources import csv_io, run_store
 from skumap.sources.tables import WRITE_SETTINGS, Scratch, child_names, fresh_dir, write_table
 from skumap.plans import rule_jobs
 from tests.conftest import assert_same_rows, data_dirs
@@ -163,6 +163,14 @@ def test_restoring_a_run_replaces_only_it(spark, data_root):
     assert_same_rows(run_store.read_runs(spark, root, tagged.columns, [one]), expected[expected.run_id == one])
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(25).select("id", F.concat(F.lit('a, "b"\n'), "id").alias("text")).coalesce(1)
+    path = fresh_dir(spark, "csv-test")
+    csv_io.write_csv(rows, path, file_rows=10)
+    assert sum(name.endswith(".csv") for name in child_names(spark, path)) == 3
+    assert sorted(csv_io.read_csv(spark, path, rows.schema).collect()) == rows.collect()
+
+
 def test_stored_tables_leave_no_shuffle_files_and_go_when_dropped(spark):
     settings = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
     scratch = Scratch(spark)
