@@ -79,3 +79,12 @@ def test_seller_shares_small_case(spark):
         ("B", 3, 1, 1, 1, 1.0, True),
         (None, 1, 2, 2, 1, 1.0, True),
     ]
+
+
+def test_distinct_rows_are_found_in_small_parts(spark, data_root, monkeypatch):
+    seen, names = [], list(lj.SMALL_PARTS)
+    settings = lambda: [spark.conf.get(name) for name in names]
+    before, write = settings(), lj.write_table
+    monkeypatch.setattr(lj, "write_table", lambda *a: seen.append(settings()) or write(*a))
+    lj.dedupe_listings(spark, data_dirs(data_root)["odd"])
+    assert seen == [list(lj.SMALL_PARTS.values())] and settings() == before != seen[0]
