@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skumap.llm.hard_negatives import hard_negatives
 from skumap.llm.importance import importance_sample
 from skumap.llm.repeated_bytes import cut_repeated_bytes
-from skumap.sources.tables import child_names, shared_root
+from skumap.sources.tables import Scratch, child_names, shared_root
 
 RNG = np.random.default_rng(5)
 
@@ -96,3 +96,19 @@ def test_repeated_bytes_leave_only_the_table_they_return_from(spark):
     docs = spark.createDataFrame([(1, "abc" * 30), (2, "abc" * 30 + "d")], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in cut_repeated_bytes(docs).collect()} == {1: 0, 2: 90}
     assert stored() == before | {"repeated-stretches": before["repeated-stretches"] + 1}
+
+
+def test_repeated_bytes_shuffle_open_stretches_once_a_step(spark, monkeypatch):
+    scans, store = {}, Scratch.store
+
+    def watched(scratch, df, name):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans[name] = len(re.findall(r"Relation \[key#\w+,name#\w+,start#\w+\] parquet", plan))
+        return store(scratch, df, name)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    before = len(child_names(spark, f"{shared_root(spark)}/skumap/repeated-names"))
+    docs = spark.createDataFrame([(1, "abc" * 30), (2, "abc" * 30 + "d")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in cut_repeated_bytes(docs).collect()} == {1: 0, 2: 90}
+    assert scans["repeated-stretches"] == 1 and max(scans.values()) == 1
+    assert len(child_names(spark, f"{shared_root(spark)}/skumap/repeated-names")) == before
