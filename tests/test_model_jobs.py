@@ -1,10 +1,12 @@
 """Classifier heads: no SQL can state a forest's output, so these tests check
 held-out quality, label sets, row preservation, the manifest and save/load."""
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from skumap.operators import labels, models
+from skumap.operators import forest, labels, models
 from skumap.operators.labels import HEADS, HeadSpec
 from skumap.plans import model_jobs as mj
 from skumap.plans.rule_jobs import tagged_listings
@@ -145,3 +147,27 @@ def test_heads_learn_from_a_bounded_share_of_each_class(spark):
     assert heads["kind"].training_rows == 920 and heads["kind"].classes == ["Cables", "Kettles"]
     right = models.predict_heads(corpus, heads).where("pred_kind = kind").count()
     assert right > 900
+
+
+def test_tree_splits_on_present_absent_and_negative_values():
+    # Made-up rows: the class depends on a price of either sign and on one word out of many.
+    rng = np.random.default_rng(3)
+    price, word = rng.normal(size=400).astype(np.float32), rng.random(400) < 0.5
+    row = np.repeat(np.arange(400), 3)
+    feature = np.stack([np.zeros(400), np.where(word, 1, 2), rng.integers(3, 2000, 400)], 1).ravel().astype(np.int32)
+    value = np.stack([price, np.ones(400), np.ones(400)], 1).ravel().astype(np.float32)
+    labels = np.where(price > -0.5, 1 + word, 0)
+    tree = forest.grow_tree(forest.Entries(row, feature, value), labels, np.ones(400), 3, 1.0, 30, 7)
+    used = tree["feature"][tree["child"] >= 0]
+    assert set(used) == {0, 1} or set(used) == {0, 2}
+    assert len(tree["child"]) == 5 and (tree["leaf_share"] == 1).all()
+
+
+def test_forest_does_not_depend_on_how_rows_are_dealt(spark):
+    # Made-up rows: two words tell the classes apart, in sparse and in dense vectors.
+    vectors = [Vectors.sparse(6, {i % 2: 1.0, 2 + i % 4: 0.5}) if i % 3 else Vectors.dense([1.0 - i % 2, i % 2, 0, 0, 0, -1.0]) for i in range(90)]
+    rows = spark.createDataFrame([(v, i % 2, 1.0, i) for i, v in enumerate(vectors)], ["features", "label", "weight", "place"])
+    grown = [forest.grow(df, ("even", "odd"), trees=9, share=0.4, max_depth=30, seed=1) for df in (rows, rows.repartition(7))]
+    assert grown[0].trees.equals(grown[1].trees) and grown[0].trees["tree"].to_pylist() == list(range(9))
+    told = rows.select("label", forest.predicted_class(F.col("features"), grown[0]).alias("told")).collect()
+    assert all(r.told == ("odd" if r.label else "even") for r in told)
