@@ -171,3 +171,24 @@ def test_forest_does_not_depend_on_how_rows_are_dealt(spark):
     assert grown[0].trees.equals(grown[1].trees) and grown[0].trees["tree"].to_pylist() == list(range(9))
     told = rows.select("label", forest.predicted_class(F.col("features"), grown[0]).alias("told")).collect()
     assert all(r.told == ("odd" if r.label else "even") for r in told)
+
+
+def test_rows_reach_the_leaves_that_a_walk_down_each_tree_finds(spark):
+    # Made-up rows: a price of either sign and a few words out of many, with classes that nothing explains.
+    rng = np.random.default_rng(5)
+    vectors = [Vectors.sparse(300, {0: float(rng.normal()), **{int(w): float(rng.random()) for w in rng.integers(1, 300, 9)}}) for _ in range(1500)]
+    rows = spark.createDataFrame([(v, i * i % 40 % 23, 1.0, i) for i, v in enumerate(vectors)], ["features", "label", "weight", "place"])
+    classes = tuple(f"class {i:02}" for i in range(23))
+    grown = forest.grow(rows, classes, trees=7, share=0.1, max_depth=8, seed=2)
+    total = np.zeros((len(vectors), len(classes)))
+    for tree in grown.trees.to_pylist():
+        start = np.cumsum(tree["leaf_size"]) - tree["leaf_size"]
+        for i, vector in enumerate(vectors):
+            node = 0
+            while tree["child"][node] >= 0:
+                node = tree["child"][node] + int(np.float32(vector[tree["feature"][node]]) > np.float32(tree["threshold"][node]))
+            leaf = -1 - tree["child"][node]
+            for share in range(start[leaf], start[leaf] + tree["leaf_size"][leaf]):
+                total[i, tree["leaf_class"][share]] += tree["leaf_share"][share]
+    told = {r.place: r.told for r in rows.select("place", forest.predicted_class(F.col("features"), grown).alias("told")).collect()}
+    assert [told[i] for i in range(len(vectors))] == [classes[c] for c in total.argmax(1)]
