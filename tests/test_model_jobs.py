@@ -192,3 +192,13 @@ def test_rows_reach_the_leaves_that_a_walk_down_each_tree_finds(spark):
                 total[i, tree["leaf_class"][share]] += tree["leaf_share"][share]
     told = {r.place: r.told for r in rows.select("place", forest.predicted_class(F.col("features"), grown).alias("told")).collect()}
     assert [told[i] for i in range(len(vectors))] == [classes[c] for c in total.argmax(1)]
+
+
+def test_each_forest_runs_once_though_later_heads_read_its_prediction(spark):
+    # Made-up rows: three labels, each of which follows from the text.
+    rows = [(float(i), f"{'usb' if i % 2 else 'steel'} thing {i % 4}", f"a{i % 2}", f"b{i % 4}", f"c{i % 2}") for i in range(40)]
+    corpus = spark.createDataFrame(rows, "actual_price double, combined_text string, one string, two string, three string")
+    chain = (HeadSpec("one"), HeadSpec("two", ("one",)), HeadSpec("three", ("one", "two")))
+    heads = models.train_heads(corpus, models.ForestParams(num_trees=3, max_depth=4), chain)
+    told = models.predict_heads(corpus, heads).select("pred_one", "pred_two", "pred_three")
+    assert told._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 3
